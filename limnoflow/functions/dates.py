@@ -70,4 +70,4 @@ def parse_lab_timestamp(text: str | Column) -> Column:
 def parse_compact_date(text: str | Column) -> Column:
     """``yyyyMMdd`` text to a date; anything else is null."""
     t = as_col(text)
-    return F.when(t.rlike(r"^\d{8}$"), F.try_to_date(t, F.lit("yyyyMMdd")))
+    return F.when(t.rlike(r"^\d{8}$"), F.try_to_date(t, "yyyyMMdd"))

@@ -7,14 +7,23 @@ caller (see ``limnoflow.sources.sinks``).
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid as _uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnoflow.operators import ensemble as E
 from limnoflow.operators import readings as R
 from limnoflow.operators import samples as S
 from limnoflow.operators.calendar import resample_dense
 from limnoflow.operators.gapfill import fill_by_position, impute_same_day as impute_op
+from limnoflow.plans import forecast as P
 from limnoflow.plans import history as H
+from limnoflow.plans import refresh as RF
+from limnoflow.plans import weather as W
+from limnoflow.session import checkpoint_root
+from limnoflow.sources import catalog as C
 from limnoflow.sources.catalog import parse_drought_index as parse_pi
 from limnoflow.sources.catalog import station_coordinates as coords
 from limnoflow.sources.tables import Tables
@@ -291,3 +300,267 @@ def chlorophyll_record(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     chem = H.lake_chemistry(interpolated(t, (61, 179)), t.station_sites, tests=(61, 179))
     return H.chlorophyll_record(chem)
+
+
+# ------------------------------------------------------------------ sources and catalog
+
+AS_OF = _dt.date(2025, 6, 30)
+
+
+def parse_drought_index(spark: SparkSession, root: str) -> DataFrame:
+    good, _ = parse_pi(Tables(spark, root).drought_index)
+    return good
+
+
+def expand_packed_et(spark: SparkSession, root: str) -> DataFrame:
+    return W.expand_et(Tables(spark, root).packed_et)
+
+
+def station_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    return coords(Tables(spark, root).station_sites)
+
+
+def period_of_record(spark: SparkSession, root: str) -> DataFrame:
+    return C.period_of_record(Tables(spark, root).series_catalog)
+
+
+def catalog_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean flow series (preferred and derived recorders) of every structures station."""
+    t = Tables(spark, root)
+    return C.catalog_lookup(t.series_catalog, stations=t.structures, category="SW", parameter="FLOW",
+                            statistic="MEAN", recorders=["PREF", "DRV"], frequency="DA")
+
+
+def series_high_water_mark(spark: SparkSession, root: str) -> DataFrame:
+    return RF.last_reading_dates(Tables(spark, root).gauge_readings)
+
+
+def audit_completeness(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return RF.audit_completeness(t.series_catalog, t.gauge_readings, AS_OF, 3)
+
+
+def check_freshness(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return RF.check_freshness(t.series_catalog, t.gauge_readings, AS_OF)
+
+
+# ------------------------------------------------------------------ incremental refresh
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder below the shared checkpoint folder for a job's stored tables."""
+    return f"{checkpoint_root(spark).rstrip('/')}/limnoflow/{name}-{_uuid.uuid4().hex}"
+
+
+def _refresh_store(spark: SparkSession, root: str, parameters: list[str]) -> DataFrame:
+    t = Tables(spark, root)
+    store = RF.IncrementalStore(spark, scratch_path(spark, "refresh"))
+    store.append(RF.refresh_rows(t.gauge_readings, t.series_catalog, parameters), write_id=0)
+    return store.read()
+
+
+def refresh_flow_series(spark: SparkSession, root: str) -> DataFrame:
+    return RF.shape_flow(_refresh_store(spark, root, RF.FLOW))
+
+
+def refresh_stage_series(spark: SparkSession, root: str) -> DataFrame:
+    return RF.shape_stage(_refresh_store(spark, root, RF.STAGE))
+
+
+def refresh_weather_series(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    units = RF.most_frequent_unit(t.gauge_readings, t.series_catalog, RF.WEATHER)
+    return RF.shape_weather(_refresh_store(spark, root, RF.WEATHER), units)
+
+
+def stream_refresh_readings(spark: SparkSession, root: str) -> DataFrame:
+    from limnoflow.streaming.refresh_stream import run_refresh_stream
+
+    t = Tables(spark, root)
+    base = scratch_path(spark, "stream")
+    source = f"{root.rstrip('/')}/gauge_readings.parquet"
+    store = run_refresh_stream(spark, source, t.gauge_readings.schema, t.series_catalog,
+                               f"{base}/store", f"{base}/checkpoint")
+    return store.select("dbkey", "station", "parameter", "date", "value")
+
+
+# ------------------------------------------------------------------ ensembles and forecasts
+
+def runs(t: Tables) -> DataFrame:
+    return t.reach_forecasts.select("run_date").distinct()
+
+
+def member_flows(t: Tables) -> DataFrame:
+    return E.daily_member_flows(t.reach_forecasts)
+
+
+def daily_ensemble_flows(spark: SparkSession, root: str) -> DataFrame:
+    return E.daily_ensemble_flows(Tables(spark, root).reach_forecasts)
+
+
+def ensemble_summary(spark: SparkSession, root: str) -> DataFrame:
+    return P.ensemble_summary(member_flows(Tables(spark, root)))
+
+
+def _observed_cms(t: Tables) -> DataFrame:
+    dense = H.dense_daily_flow(daily_values(t, ["FLOW"]), t.structures)
+    obs = H.observed_flow_cms(dense, t.structures)
+    return impute_op(obs, ["station"], "date", "flow_cms", "filled").select(
+        "station", "date", F.col("filled").alias("flow_cms")
+    )
+
+
+def histogram_cdf(spark: SparkSession, root: str) -> DataFrame:
+    from limnoflow.operators.histogram import histogram_cdf as cdf
+
+    h = Tables(spark, root).reach_history.dropDuplicates(["reach_id", "sim_date"])
+    v = h.select("reach_id", F.month("sim_date").alias("month"), "flow_cms")
+    return cdf(v, ["reach_id", "month"], "flow_cms").select("reach_id", "month", "bin", "edge", "prob")
+
+
+def bias_correct_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return P.bias_correct_history(t.reach_history, _observed_cms(t), t.structures)
+
+
+def corrected_ensembles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    hist = t.reach_history.dropDuplicates(["reach_id", "sim_date"])
+    return P.corrected_ensembles(t.reach_forecasts, hist, _observed_cms(t), t.structures)
+
+
+def forecast_water_balance(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return P.forecast_water_balance(member_flows(t), t.structures)
+
+
+def nutrient_rating(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return P.nutrient_rating(member_flows(t), t.structures).drop("lake")
+
+
+def forecast_phosphorus_loads(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return P.forecast_phosphorus_loads(P.nutrient_rating(member_flows(t), t.structures))
+
+
+def forecast_runoff(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return P.forecast_runoff(member_flows(t), t.structures)
+
+
+def extend_with_climatology(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return P.extend_with_climatology(interpolated(t), runs(t))
+
+
+def missing_forecast_dates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return P.missing_forecast_dates(interpolated(t), runs(t))
+
+
+def forecast_nitrate_loads(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    ext = P.extend_with_climatology(interpolated(t, (18,)), runs(t))
+    return P.forecast_nitrate_loads(member_flows(t), t.structures, ext, runs(t))
+
+
+def forecast_chlorophyll(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    lake_st = t.station_sites.where(F.col("kind") == "lake_wq").select("station")
+    interp = interpolated(t, (61, 179)).join(lake_st, "station", "left_semi")
+    ext = P.extend_with_climatology(interp, runs(t))
+    return P.forecast_chlorophyll(ext, H.area_members(t.station_sites))
+
+
+def climatology_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    stations = t.station_sites.where(F.col("kind").isin("stage", "marsh_stage"))
+    return P.climatology_forecast(daily_values(t, ["STG"]).where(F.col("parameter") == "STG"), stations, runs(t))
+
+
+def extend_drought_index(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    pi, _ = parse_pi(t.drought_index)
+    return P.extend_drought_index(pi, runs(t))
+
+
+def lake_area_as_of(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    storage = H.lake_storage(daily_values(t, ["STG"]), t.station_sites, t.rating_curves)
+    return P.lake_area_as_of(storage, runs(t))
+
+
+def forecast_tributary_conditions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    m = member_flows(t)
+    bal = P.forecast_water_balance(m, t.structures)
+    wx = W.station_weather_forecast(t.station_sites, coords(t.station_sites), t.weather_grid, t.packed_et)
+    lake_wx = wx.where(F.col("station") == "lake").select("lake", "run_date", "date", "rain_in", "et_in")
+    pi, _ = parse_pi(t.drought_index)
+    return P.forecast_tributary_conditions(bal, m, t.structures, lake_wx, P.extend_drought_index(pi, runs(t)))
+
+
+# ------------------------------------------------------------------ weather grid
+
+def deaccumulate_grid(spark: SparkSession, root: str) -> DataFrame:
+    return W.deaccumulate_grid(Tables(spark, root).weather_grid)
+
+
+def radiation_rate(spark: SparkSession, root: str) -> DataFrame:
+    return W.radiation_rate(Tables(spark, root).weather_grid)
+
+
+def grid_wind_speed(spark: SparkSession, root: str) -> DataFrame:
+    return W.grid_wind_speed(Tables(spark, root).weather_grid)
+
+
+def nearest_grid_cell(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return W.nearest_grid_cell(coords(t.station_sites), t.weather_grid)
+
+
+def forecast_air_temperature(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return W.forecast_air_temperature(t.station_sites, coords(t.station_sites), t.weather_grid)
+
+
+def forecast_daily_rain(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return W.forecast_daily_rain(t.station_sites, coords(t.station_sites), t.weather_grid)
+
+
+def point_weather_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return W.point_weather_forecast(t.station_sites, coords(t.station_sites), t.weather_grid, t.packed_et)
+
+
+def station_weather_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return W.station_weather_forecast(t.station_sites, coords(t.station_sites), t.weather_grid, t.packed_et)
+
+
+def forecast_lake_forcing(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    storage = H.lake_storage(daily_values(t, ["STG"]), t.station_sites, t.rating_curves)
+    area = P.lake_area_as_of(storage, runs(t))
+    return W.forecast_lake_forcing(t.station_sites, coords(t.station_sites), t.weather_grid, t.packed_et, area)
+
+
+# ------------------------------------------------------------------ export
+
+def export_model_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily lake water budget as the model's wide CSV and read it back.
+
+    One folder per lake, rows ordered by date, ``NA`` for missing values.
+    """
+    from limnoflow.sources.sinks import export_model_csv as write_csv
+
+    t = Tables(spark, root)
+    bal = H.water_balance(daily_values(t, ["FLOW"]), t.structures)
+    wide = bal.select("lake", "date", "inflow_cmd", "outflow_cmd", "netflow_acft")
+    path = scratch_path(spark, "export")
+    write_csv(wide, path, partition_by=["lake"], null_token="NA")
+    return spark.read.option("header", True).option("nullValue", "NA").schema(
+        "date date, inflow_cmd double, outflow_cmd double, netflow_acft double, lake string"
+    ).csv(path)
