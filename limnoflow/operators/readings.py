@@ -28,6 +28,10 @@ READING_COLUMNS = (
 def latest_readings(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per ``(dbkey, reading_time)``: the latest delivery, then the larger value.
 
+    Remaining ties (equal delivery time and value) are broken by the larger
+    qualifier, site, parameter and unit text, so the choice never depends on
+    row order.
+
     Adds ``station`` (the site code, else the catalog station of the dbkey;
     rows with neither are dropped), ``date``, ``counted`` and ``masked`` (the
     value where the reading counts).  Columns: dbkey, station, parameter, unit,
@@ -38,9 +42,8 @@ def latest_readings(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     latest = (
         r.groupBy("dbkey", "date", "reading_time")
         .agg(
-            F.max_by(
-                F.struct("received_at", "value", "qualifier", "site_code", "parameter_code", "unit_code"),
-                F.struct("received_at", "value"),
+            F.max(
+                F.struct("received_at", "value", "qualifier", "site_code", "parameter_code", "unit_code")
             ).alias("w")
         )
         .select("dbkey", "date", "reading_time", "w.*")
@@ -68,7 +71,7 @@ def series_daily(latest: DataFrame) -> DataFrame:
     Station, parameter and unit are those of the day's latest delivered reading.
     """
     return latest.groupBy("dbkey", "date").agg(
-        F.max_by(F.struct("station", "parameter", "unit"), F.struct("received_at", "value")).alias("a"),
+        F.max_by(F.struct("station", "parameter", "unit"), F.struct("received_at", "value", "reading_time")).alias("a"),
         F.avg("masked").alias("value"),
         F.count("masked").alias("n_readings"),
     ).select("dbkey", "a.station", "a.parameter", "a.unit", "date", "value", "n_readings")
@@ -97,9 +100,13 @@ def station_daily(latest: DataFrame) -> DataFrame:
 def station_daily_values(readings: DataFrame, catalog: DataFrame, parameters: list[str] | None = None) -> DataFrame:
     """D(station, parameter, date): the pooled daily mean where at least one reading counted.
 
-    ``parameters`` limits the parameter codes read; the filter reaches the scan.
+    ``parameters`` limits the parameter codes kept.  The filter applies after
+    revisions are resolved, because a revision may carry another parameter
+    code than the row it replaces; products that run often should read the
+    cleaned daily table written partitioned by parameter instead.
     """
+    latest = latest_readings(readings, catalog)
     if parameters is not None:
-        readings = readings.where(F.col("parameter_code").isin(*parameters))
-    d = station_daily(latest_readings(readings, catalog))
+        latest = latest.where(F.col("parameter").isin(*parameters))
+    d = station_daily(latest)
     return d.where(F.col("n_counted") > 0).select("station", "parameter", "date", "value")

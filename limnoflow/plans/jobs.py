@@ -38,8 +38,8 @@ def daily_values(t: Tables, parameters: list[str] | None = None) -> DataFrame:
 
 def station_days(t: Tables, parameters: list[str]) -> DataFrame:
     """Pooled station-days including those without a counted reading (``n_rows``)."""
-    g = t.gauge_readings.where(F.col("parameter_code").isin(*parameters))
-    return R.station_daily(R.latest_readings(g, t.series_catalog))
+    latest = R.latest_readings(t.gauge_readings, t.series_catalog)
+    return R.station_daily(latest.where(F.col("parameter").isin(*parameters)))
 
 
 def lab_daily(t: Tables, tests: tuple[int, ...] | None = None) -> DataFrame:
