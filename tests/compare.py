@@ -26,7 +26,7 @@ def duckdb_rows(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -47,12 +47,20 @@ def _norm(v):
 def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False):
-        out.append(tuple(_norm(x) if not (isinstance(x, float) and math.isnan(x)) else None for x in rec))
+        out.append(tuple(_norm(x) for x in rec))
     return out
 
 
+def _cell_key(x):
+    if x is None:
+        return (0, 0.0, "")
+    if isinstance(x, (bool, int, float)):
+        return (1, float(x), "")
+    return (2, 0.0, str(x))
+
+
 def _key(row):
-    return tuple((0, "") if x is None else (1, x) if not isinstance(x, float) else (2, "") for x in row)
+    return tuple(_cell_key(x) for x in row)
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9, absolute: float = 1e-9):
