@@ -1,4 +1,3 @@
-${station_daily},
 stage AS (
     SELECT s.lake, d.date, avg(d.value) AS stage_ft
     FROM d JOIN station_sites s ON s.station = d.station AND s.kind = 'stage'
