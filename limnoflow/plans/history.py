@@ -319,8 +319,9 @@ def _anchor_mean(values: DataFrame, members: DataFrame, anchor_prefix: str, keys
     """Mean of values over member stations on dates where the lake's anchor station has a value.
 
     ``values``: station, keys..., date, value (non-null).  ``members``: station, lake.
+    A station assigned to no lake belongs to no lake mean.
     """
-    j = values.join(members, "station")
+    j = values.join(members.where(F.col("lake").isNotNull()), "station")
     agg = j.groupBy("lake", *keys, "date").agg(
         F.avg("value").alias("value"),
         F.count("value").alias("n_stations"),

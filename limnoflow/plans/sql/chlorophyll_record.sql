@@ -1,7 +1,7 @@
 WITH ${lab_interpolated},
 li AS (
     SELECT s.lake, i.station, i.test_number, i.date, i.value
-    FROM interp i JOIN station_sites s ON s.station = i.station AND s.kind = 'lake_wq'
+    FROM interp i JOIN station_sites s ON s.station = i.station AND s.kind = 'lake_wq' AND s.lake IS NOT NULL
     WHERE i.test_number IN (61, 179)
 ),
 chem AS (
