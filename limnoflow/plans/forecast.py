@@ -21,7 +21,7 @@ from limnoflow.operators.calendar import runs_array
 from limnoflow.operators.ensemble import N_MEMBERS, STATISTICS, summarize_members
 from limnoflow.operators.gapfill import fill_by_position
 from limnoflow.operators.histogram import histogram_cdf, quantile_map
-from limnoflow.plans.history import _canal_members, _starts
+from limnoflow.plans.history import _canal_members, _starts, main_tributary_samplers, preferred_chlorophyll
 
 
 def _horizon_days(run: Column, first: int, last: int) -> Column:
@@ -260,6 +260,26 @@ def forecast_nitrate_loads(members: DataFrame, structures: DataFrame, extended_n
     return loads.unionByName(total)
 
 
+def forecast_chlorophyll_loads(balance: DataFrame, extended: DataFrame, structures: DataFrame) -> DataFrame:
+    """Forecast chlorophyll load per lake, run, member and day.
+
+    ``balance`` is the forecast water balance (members' daily inflow in
+    m3/day); ``extended`` holds the chlorophyll tests carried over each run's
+    horizon.  The main tributary's chlorophyll prefers the corrected method
+    and falls back to the LC method per run and day; days where either the
+    inflow or the chlorophyll is absent have no row.
+    """
+    main = main_tributary_samplers(structures)
+    chla = preferred_chlorophyll(extended, main, ("run_date", "date")).join(main, "station")
+    j = balance.select("lake", "run_date", "member", "date", "inflow_cmd").join(
+        chla.select("lake", "run_date", "date", "chla", "source"), ["lake", "run_date", "date"]
+    )
+    return j.select(
+        "lake", "run_date", "member", "date", "inflow_cmd", "chla",
+        (F.col("inflow_cmd") * F.col("chla")).alias("load"), F.col("source").alias("method"),
+    )
+
+
 def forecast_chlorophyll(extended: DataFrame, areas: DataFrame) -> DataFrame:
     """Lake and zone chlorophyll per method over the horizon; both methods kept."""
     j = extended.where(F.col("value").isNotNull()).join(areas, "station")

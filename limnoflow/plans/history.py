@@ -518,25 +518,34 @@ def chlorophyll_record(chemistry: DataFrame, cutover: dt.date = CHLA_CUTOVER) ->
     )
 
 
-def preferred_chlorophyll(interp: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per station and date: corrected chlorophyll if present, else the LC method; ``source`` names it.
+def preferred_chlorophyll(interp: DataFrame, stations: DataFrame, keys: tuple[str, ...] = ("date",)) -> DataFrame:
+    """Per station and ``keys``: corrected chlorophyll if present, else the LC method; ``source`` names it.
 
     ``stations`` holds the column ``station``; repeated stations count once.
+    ``keys`` are the columns besides the station that identify one value,
+    such as ``("run_date", "date")`` for a forecast horizon.
     """
     s = stations.select("station").distinct()
-    v = interp.where(F.col("test_number").isin(TEST_CHLA_CORRECTED, TEST_CHLA_LC)).join(s, "station")
-    pref = v.groupBy("station", "date").agg(
+    v = interp.where(
+        F.col("test_number").isin(TEST_CHLA_CORRECTED, TEST_CHLA_LC) & F.col("value").isNotNull()
+    ).join(s, "station")
+    pref = v.groupBy("station", *keys).agg(
         F.min_by(F.struct(F.col("value").alias("chla"), F.col("test_number").alias("source")),
                  F.when(F.col("test_number") == TEST_CHLA_CORRECTED, 0).otherwise(1)).alias("p")
     )
-    return pref.select("station", "date", "p.chla", "p.source")
+    return pref.select("station", *keys, "p.chla", "p.source")
 
 
-def chlorophyll_loads(balance: DataFrame, interp: DataFrame, structures: DataFrame) -> DataFrame:
-    """Daily chlorophyll load: total lake inflow times the main tributary's preferred chlorophyll."""
-    main = structures.where(_starts("structure", ("G65-",)) & F.col("sampler").isNotNull()).select(
+def main_tributary_samplers(structures: DataFrame) -> DataFrame:
+    """(lake, station): the sampler of each lake's main tributary structure."""
+    return structures.where(_starts("structure", ("G65-",)) & F.col("sampler").isNotNull()).select(
         "lake", F.col("sampler").alias("station")
     ).distinct()
+
+
+def chlorophyll_loads(balance: DataFrame, interp: DataFrame, structures: DataFrame) -> DataFrame:
+    """Daily chlorophyll load: total lake inflow times the main tributary's preferred chlorophyll."""
+    main = main_tributary_samplers(structures)
     chla = preferred_chlorophyll(interp, main).join(main, "station").select("lake", "date", "chla")
     j = balance.select("lake", "date", "inflow_cmd").join(chla, ["lake", "date"])
     return j.select("lake", "date", "inflow_cmd", "chla", (F.col("inflow_cmd") * F.col("chla")).alias("load"))

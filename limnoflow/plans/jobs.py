@@ -465,6 +465,14 @@ def forecast_nitrate_loads(spark: SparkSession, root: str) -> DataFrame:
     return P.forecast_nitrate_loads(member_flows(t), t.structures, ext, runs(t))
 
 
+def forecast_chlorophyll_loads(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    samplers = H.main_tributary_samplers(t.structures).select("station")
+    interp = interpolated(t, (61, 179)).join(samplers, "station", "left_semi")
+    ext = P.extend_with_climatology(interp, runs(t))
+    return P.forecast_chlorophyll_loads(P.forecast_water_balance(member_flows(t), t.structures), ext, t.structures)
+
+
 def forecast_chlorophyll(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     lake_st = t.station_sites.where(F.col("kind") == "lake_wq").select("station")
