@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -70,3 +70,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         root = fallback
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute once a small table that several branches of a plan read.
+
+    The rows are written to the shared checkpoint folder (``spark.checkpoint.dir``)
+    and read back: the branches stop re-planning and re-running the lineage
+    that made them, and a lost executor does not force recomputing it.  Meant
+    for tables bounded by configuration sizes (such as stations times runs),
+    not for data that grows with the extracts.
+    """
+    return df.checkpoint(eager=True)
