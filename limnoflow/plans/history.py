@@ -443,8 +443,11 @@ def lake_members(station_sites: DataFrame) -> DataFrame:
 
 
 def area_members(station_sites: DataFrame) -> DataFrame:
-    """(lake, area, station): every lake_wq station in area ``lake`` and in each zone it lists."""
-    wq = station_sites.where(F.col("kind") == "lake_wq")
+    """(lake, area, station): every lake_wq station in area ``lake`` and in each zone it lists.
+
+    A station assigned to no lake belongs to no area.
+    """
+    wq = station_sites.where((F.col("kind") == "lake_wq") & F.col("lake").isNotNull())
     whole = wq.select("lake", F.lit("lake").alias("area"), "station")
     zones = wq.select("lake", F.explode("zones").alias("area"), "station").where(F.col("area").isNotNull())
     return whole.unionByName(zones).distinct()

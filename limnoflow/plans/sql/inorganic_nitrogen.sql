@@ -1,8 +1,8 @@
 WITH ${lab_interpolated},
 members AS (
-    SELECT s.lake, s.station, 'lake' AS area FROM station_sites s WHERE s.kind = 'lake_wq'
+    SELECT s.lake, s.station, 'lake' AS area FROM station_sites s WHERE s.kind = 'lake_wq' AND s.lake IS NOT NULL
     UNION ALL
-    SELECT s.lake, s.station, unnest(s.zones) AS area FROM station_sites s WHERE s.kind = 'lake_wq'
+    SELECT s.lake, s.station, unnest(s.zones) AS area FROM station_sites s WHERE s.kind = 'lake_wq' AND s.lake IS NOT NULL
 ),
 means AS (
     SELECT m.lake, m.area, i.date,
