@@ -1,72 +1,68 @@
 """Piecewise-linear lookup of query values on keyed point curves.
 
-Spark has no range-join strategy, and a nested-loop join of queries against
-curve segments grows with the product of both.  Instead the queries and the
-curve points of each key are unioned and ordered by x in one window: every
-query row picks up the last point strictly below it (running ``last``) and
-the key's first point, which together name its segment.  The work is one sort
-per key and never pairs every query with every point.
+Curves are small and bounded by configuration: a lake's rating table, or a
+histogram CDF whose bin count grows with the logarithm of its values (under
+50 points for any realistic count).  Each key's points are gathered once
+into a sorted array; every query row is joined to its key's array (an
+equi-join that Spark broadcasts while the curves stay under its threshold)
+and finds its segment by a binary search inside the JVM.  No window orders a
+key's queries, so a key holding a large share of all queries spreads over as
+many tasks as its rows fill, and nothing pairs queries with curve points.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def curve_arrays(points: DataFrame, keys: list[str], x: str, y: str, order: str | None = None) -> DataFrame:
+    """(keys, _curve): each key's points as an array of (x, o, y) sorted by x, then ``order``."""
+    tie = F.col(order) if order else F.lit(0)
+    pt = F.struct(
+        F.col(x).cast("double").alias("x"), tie.cast("double").alias("o"), F.col(y).cast("double").alias("y")
+    )
+    return points.where(F.col(x).isNotNull()).groupBy(*keys).agg(F.array_sort(F.collect_list(pt)).alias("_curve"))
+
+
+def count_below(curve: Column, q: Column) -> Column:
+    """Number of points of the sorted ``curve`` with x strictly below ``q`` (binary search)."""
+    n = F.size(curve)
+    rounds = F.sequence(F.lit(0), F.ceil(F.log2(n + 1)).cast("int"))
+
+    def step(acc, _):
+        mid = F.shiftright(acc["lo"] + acc["hi"], 1)
+        right = F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi"))
+        left = F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
+        return F.when(acc["lo"] < acc["hi"], F.when(F.get(curve, mid)["x"] < q, right).otherwise(left)).otherwise(acc)
+
+    return F.aggregate(rounds, F.struct(F.lit(0).alias("lo"), n.alias("hi")), step)["lo"]
+
+
 def piecewise_linear(points: DataFrame, queries: DataFrame, keys: list[str], x: str, y: str,
                      q: str, out: str, extrapolate: bool, order: str | None = None) -> DataFrame:
     """Interpolate ``y(x)`` at each query value ``q``.
 
-    Points are sorted by ``x`` (then ``order`` for equal x).  Segments are
-    ``(x_i, x_{i+1}]``.  With ``extrapolate`` a value at or below the first
-    point uses the first segment and one beyond the last point the last
-    segment; without it such values give null.  A zero-width segment, a null
-    query or a key with fewer than two points gives null.  Every query row is
-    returned with ``out`` added.
+    Points are sorted by ``x`` (then ``order`` for equal x); points without x
+    are ignored.  Segments are ``(x_i, x_{i+1}]``.  With ``extrapolate`` a
+    value at or below the first point uses the first segment and one beyond
+    the last point the last segment; without it such values give null.  A
+    zero-width segment, a null query or a key with fewer than two points
+    gives null.  Every query row is returned with ``out`` added.
     """
-    tie = F.col(order) if order else F.lit(0)
-    pts = points.select(
-        *keys, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"),
-        tie.cast("double").alias("_o"),
-    )
-    pw = Window.partitionBy(*keys).orderBy("_x", "_o")
-    pts = pts.select(
-        *keys, "_x", "_o",
-        F.lit(1).alias("_tag"),
-        F.struct(
-            F.col("_x").alias("x"), F.col("_y").alias("y"),
-            F.lead("_x").over(pw).alias("nx"), F.lead("_y").over(pw).alias("ny"),
-            F.lag("_x").over(pw).alias("px"), F.lag("_y").over(pw).alias("py"),
-        ).alias("_pt"),
-        F.lit(None).alias("_q"),
-    )
-    qcols = [c for c in queries.columns]
-    qs = queries.select(
-        *keys, F.col(q).cast("double").alias("_x"), F.lit(None).cast("double").alias("_o"),
-        F.lit(0).alias("_tag"), F.lit(None).alias("_pt"),
-        F.struct(*[F.col(c) for c in qcols]).alias("_q"),
-    )
-    pts = pts.select(*keys, "_x", "_o", "_tag", "_pt", F.col("_q").cast(qs.schema["_q"].dataType))
-    qs = qs.select(*keys, "_x", "_o", "_tag", F.col("_pt").cast(pts.schema["_pt"].dataType), "_q")
-    u = pts.unionByName(qs)
-    sw = Window.partitionBy(*keys).orderBy(F.col("_x").asc_nulls_last(), "_tag", "_o")
-    below = F.last("_pt", ignorenulls=True).over(sw.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    first = F.first("_pt", ignorenulls=True).over(
-        Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    t = u.withColumn("_b", below).withColumn("_f", first).where(F.col("_tag") == 0)
-    b, f = F.col("_b"), F.col("_f")
+    qcols = list(queries.columns)
+    j = queries.join(curve_arrays(points, keys, x, y, order), keys, "left")
+    qv = F.col(q).cast("double")
+    j = j.withColumn("_i", count_below(F.col("_curve"), qv))
+    arr, i, n = F.col("_curve"), F.col("_i"), F.size("_curve")
+    below, above = F.get(arr, i - 1), F.get(arr, i)
     if extrapolate:
-        x0 = F.when(b.isNull(), f.x).when(b.nx.isNull(), b.px).otherwise(b.x)
-        y0 = F.when(b.isNull(), f.y).when(b.nx.isNull(), b.py).otherwise(b.y)
-        x1 = F.when(b.isNull(), f.nx).when(b.nx.isNull(), b.x).otherwise(b.nx)
-        y1 = F.when(b.isNull(), f.ny).when(b.nx.isNull(), b.y).otherwise(b.ny)
+        at_start, at_end = i == 0, i == n
+        p0 = F.when(at_start, F.get(arr, 0)).when(at_end, F.get(arr, n - 2)).otherwise(below)
+        p1 = F.when(at_start, F.get(arr, 1)).when(at_end, F.get(arr, n - 1)).otherwise(above)
     else:
-        x0, y0, x1, y1 = b.x, b.y, b.nx, b.ny
-    qv = F.col("_x")
-    val = F.when(
-        qv.isNotNull() & x1.isNotNull() & (x1 != x0),
-        y0 + (y1 - y0) * F.try_divide(qv - x0, x1 - x0),
-    )
-    return t.select(*[F.col("_q")[c].alias(c) for c in qcols], val.alias(out))
+        p0, p1 = below, above
+    j = j.withColumn("_p0", p0).withColumn("_p1", p1)
+    x0, y0, x1, y1 = F.col("_p0.x"), F.col("_p0.y"), F.col("_p1.x"), F.col("_p1.y")
+    val = F.when(qv.isNotNull() & x1.isNotNull() & (x1 != x0), y0 + (y1 - y0) * F.try_divide(qv - x0, x1 - x0))
+    return j.select(*qcols, val.alias(out))
