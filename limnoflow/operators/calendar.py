@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnoflow.functions.dates import month_end, to_date_lit, week_end_friday, year_end
@@ -36,6 +36,20 @@ def bucket_label(kind: str, d: str | Column) -> Column:
     return BUCKETS[kind][0](d)
 
 
+def _buckets_until_next(kind: str, label: str, nxt: Column) -> Column:
+    """The bucket ``label`` and every bucket after it that comes before ``nxt`` (all of them when null)."""
+    cur = F.col(label)
+    if kind == "week":
+        return F.sequence(cur, F.coalesce(F.date_sub(nxt, 7), cur), F.expr("INTERVAL 7 DAYS"))
+    if kind == "month":
+        n = F.coalesce(F.months_between(nxt, cur).cast("int") - 1, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), n), lambda i: F.last_day(F.add_months(cur, i)))
+    return F.transform(
+        F.sequence(F.year(cur), F.coalesce(F.year(nxt) - 1, F.year(cur))),
+        lambda y: F.make_date(y, F.lit(12), F.lit(31)),
+    )
+
+
 def resample_dense(daily: DataFrame, keys: list[str], kind: str, label: str,
                    time: str = "date", value: str = "value") -> DataFrame:
     """Sum, mean and count of ``value`` per key and bucket, emitting every bucket.
@@ -43,34 +57,25 @@ def resample_dense(daily: DataFrame, keys: list[str], kind: str, label: str,
     Each series gets every bucket from its first to its last; an empty bucket
     has sum 0, mean null and n_days 0.  ``kind`` is week (Saturday to Friday,
     labelled by the Friday), month (labelled by its last day) or year
-    (labelled 31 December).
+    (labelled 31 December).  Empty buckets are emitted by the filled bucket
+    before them (one window per series over its buckets, bounded by the
+    calendar), so the daily input is read once and never joined back.
     """
     b = daily.withColumn(label, bucket_label(kind, time))
     agg = b.groupBy(*keys, label).agg(
         F.sum(value).alias("s"), F.avg(value).alias("mean"), F.count(value).alias("n_days")
     )
-    span = agg.groupBy(*keys).agg(F.min(label).alias("lo"), F.max(label).alias("hi"))
-    if kind == "week":
-        seq = F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))
-    elif kind == "month":
-        seq = F.transform(
-            F.sequence(F.lit(0), F.months_between("hi", "lo").cast("int")),
-            lambda i: F.last_day(F.add_months("lo", i)),
-        )
-    else:
-        seq = F.transform(
-            F.sequence(F.year("lo"), F.year("hi")),
-            lambda y: F.make_date(y, F.lit(12), F.lit(31)),
-        )
-    skeleton = span.select(*keys, F.explode(seq).alias(label))
-    return (
-        skeleton.join(agg, [*keys, label], "left")
-        .select(
-            *keys, label,
-            F.coalesce("s", F.lit(0.0)).alias("sum"),
-            "mean",
-            F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"),
-        )
+    nxt = F.lead(label).over(Window.partitionBy(*keys).orderBy(label))
+    spread = agg.withColumn("_next", nxt).select(
+        *keys, "s", "mean", "n_days",
+        F.posexplode(_buckets_until_next(kind, label, F.col("_next"))).alias("_pos", "_bucket"),
+    )
+    filled = F.col("_pos") == 0
+    return spread.select(
+        *keys, F.col("_bucket").alias(label),
+        F.when(filled, F.coalesce("s", F.lit(0.0))).otherwise(F.lit(0.0)).alias("sum"),
+        F.when(filled, F.col("mean")).alias("mean"),
+        F.when(filled, F.col("n_days")).otherwise(F.lit(0)).cast("long").alias("n_days"),
     )
 
 

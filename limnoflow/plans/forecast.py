@@ -356,7 +356,11 @@ def extend_drought_index(pi: DataFrame, runs: DataFrame, first: int = 0, last: i
 
 
 def lake_area_as_of(storage: DataFrame, runs: DataFrame) -> DataFrame:
-    """Latest lake area on or before each run date (as-of join by a sorted sweep per lake)."""
+    """Latest lake area on or before each run date (as-of join by a sorted sweep per lake).
+
+    A lake contributes at most one storage row per day, so a partition is
+    bounded by the calendar of its record, not by the size of the extracts.
+    """
     lakes = storage.select("lake").distinct()
     r = with_runs(lakes, runs).select(
         "lake", F.col("run_date").alias("date"), F.lit(1).alias("tag"), F.lit(None).cast("date").alias("as_of_date"),

@@ -417,16 +417,16 @@ def stage_datum_backfill(station_days: DataFrame, station_sites: DataFrame, succ
     successor's GAGHT plus the datum offset (metres converted to feet).
     """
     gauges = station_sites.where(F.col("kind") == "stage").select("station", "navd_to_ngvd_m")
-    a = station_days.where(F.col("parameter") == "STG").join(gauges, "station").select(
-        "station", "date", F.col("value").alias("a"), F.col("n_rows").alias("a_rows"), "navd_to_ngvd_m"
+    is_a = F.col("parameter") == "STG"
+    is_b = (F.col("parameter") == "GAGHT") & F.col("station").endswith(successor_suffix)
+    base = F.when(is_b, F.expr(f"left(station, length(station) - {len(successor_suffix)})")).otherwise(F.col("station"))
+    pair = station_days.where(is_a | is_b).groupBy(base.alias("station"), "date").agg(
+        F.max(F.when(is_a, F.col("value"))).alias("a"),
+        F.max(F.when(is_a, F.col("n_rows"))).alias("a_rows"),
+        F.max(F.when(is_b, F.col("value"))).alias("b"),
+        F.max(F.when(is_b, F.col("n_rows"))).alias("b_rows"),
     )
-    b = station_days.where(
-        (F.col("parameter") == "GAGHT") & F.col("station").endswith(successor_suffix)
-    ).select(
-        F.expr(f"left(station, length(station) - {len(successor_suffix)})").alias("station"),
-        "date", F.col("value").alias("b"), F.col("n_rows").alias("b_rows"),
-    )
-    j = a.join(b, ["station", "date"], "left")
+    j = pair.where(F.col("a_rows").isNotNull()).join(gauges, "station")
     both = (F.col("a_rows") > 0) & F.coalesce(F.col("b_rows") > 0, F.lit(False))
     fill = F.when(both, F.col("b") + F.col("navd_to_ngvd_m") / FT_TO_M)
     return j.select(

@@ -22,7 +22,7 @@ from limnoflow.plans import forecast as P
 from limnoflow.plans import history as H
 from limnoflow.plans import refresh as RF
 from limnoflow.plans import weather as W
-from limnoflow.session import checkpoint_root
+from limnoflow.session import checkpoint_root, materialize
 from limnoflow.sources import catalog as C
 from limnoflow.sources.catalog import parse_drought_index as parse_pi
 from limnoflow.sources.catalog import station_coordinates as coords
@@ -42,6 +42,11 @@ def station_days(t: Tables, parameters: list[str]) -> DataFrame:
     return R.station_daily(latest.where(F.col("parameter").isin(*parameters)))
 
 
+def counted_values(days: DataFrame) -> DataFrame:
+    """D(station, parameter, date, value) from pooled station-days: days with a counted reading."""
+    return days.where(F.col("n_counted") > 0).select("station", "parameter", "date", "value")
+
+
 def lab_daily(t: Tables, tests: tuple[int, ...] | None = None) -> DataFrame:
     lab = t.lab_results
     if tests is not None:
@@ -205,14 +210,17 @@ def areal_rain_et(spark: SparkSession, root: str) -> DataFrame:
 
 def rain_et_volume(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    storage = H.lake_storage(daily_values(t, ["STG"]), t.station_sites, t.rating_curves)
-    return H.rain_et_volume(H.areal_rain_et(station_days(t, ["RAIN", "ETPI"]), t.station_sites), storage)
+    days = station_days(t, ["RAIN", "ETPI", "STG"])
+    storage = H.lake_storage(counted_values(days.where(F.col("parameter") == "STG")), t.station_sites, t.rating_curves)
+    areal = H.areal_rain_et(days.where(F.col("parameter").isin("RAIN", "ETPI")), t.station_sites)
+    return H.rain_et_volume(areal, storage)
 
 
 def tributary_conditions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    areal = H.areal_rain_et(station_days(t, ["RAIN", "ETPI"]), t.station_sites)
-    flows = daily_values(t, ["FLOW"])
+    days = materialize(station_days(t, ["RAIN", "ETPI", "FLOW"]))
+    areal = H.areal_rain_et(days.where(F.col("parameter").isin("RAIN", "ETPI")), t.station_sites)
+    flows = counted_values(days.where(F.col("parameter") == "FLOW"))
     bal = H.water_balance(flows, t.structures)
     pi, _ = parse_pi(t.drought_index)
     return H.tributary_conditions(areal, bal, flows, t.structures, pi)
@@ -244,8 +252,9 @@ def kinematic_viscosity(spark: SparkSession, root: str) -> DataFrame:
 
 def wave_shear_stress(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    wind = H.lake_wind(daily_values(t, ["WNDS"]), t.station_sites)
-    storage = H.lake_storage(daily_values(t, ["STG"]), t.station_sites, t.rating_curves)
+    daily = daily_values(t, ["WNDS", "STG"])
+    wind = H.lake_wind(daily, t.station_sites)
+    storage = H.lake_storage(daily, t.station_sites, t.rating_curves)
     return H.wave_shear_stress(wind, storage)
 
 

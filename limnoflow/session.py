@@ -73,12 +73,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute once a small table that several branches of a plan read.
+    """Compute once a table that several branches of a plan read.
 
     The rows are written to the shared checkpoint folder (``spark.checkpoint.dir``)
     and read back: the branches stop re-planning and re-running the lineage
-    that made them, and a lost executor does not force recomputing it.  Meant
-    for tables bounded by configuration sizes (such as stations times runs),
-    not for data that grows with the extracts.
+    that made them (a raw extract is scanned and shuffled once, not once per
+    branch), and a lost executor does not force recomputing it.  Meant for
+    reduced tables, such as station-days or stations times runs, never for a
+    raw extract itself.
     """
     return df.checkpoint(eager=True)
