@@ -1,39 +1,2 @@
-WITH latest AS (
-    SELECT dbkey, reading_time, CAST(reading_time AS DATE) AS date, received_at, value, qualifier,
-           site_code, parameter_code, unit_code
-    FROM gauge_readings
-    QUALIFY row_number() OVER (
-        PARTITION BY dbkey, reading_time
-        ORDER BY received_at DESC, value DESC NULLS LAST, qualifier DESC NULLS LAST,
-                 site_code DESC NULLS LAST, parameter_code DESC NULLS LAST, unit_code DESC NULLS LAST) = 1
-),
-r AS (
-    SELECT l.*, coalesce(l.site_code, c.station) AS station,
-           CASE WHEN l.value IS NOT NULL AND NOT isnan(l.value)
-                     AND coalesce(l.qualifier NOT IN ('M', 'N'), true)
-                     AND abs(l.value + 99999) >= 1 THEN l.value END AS masked
-    FROM latest l LEFT JOIN series_catalog c USING (dbkey)
-    WHERE coalesce(l.site_code, c.station) IS NOT NULL
-),
-sd AS (
-    SELECT station, parameter_code AS parameter, date, avg(masked) AS value,
-           count(masked) AS n_counted, count(*) AS n_rows
-    FROM r GROUP BY ALL
-),
-d AS (SELECT station, parameter, date, value FROM sd WHERE n_counted > 0),
-p AS (
-    SELECT s.lake, s.role, CAST(g AS DATE) AS date, coalesce(d.value, 0) AS q
-    FROM structures s CROSS JOIN generate_series(DATE '2009-01-01', DATE '2025-06-30', INTERVAL 1 DAY) t(g)
-    LEFT JOIN d ON d.station = s.station AND d.parameter = 'FLOW' AND d.date = CAST(g AS DATE)
-),
-a AS (
-    SELECT lake, date,
-        sum(CASE role WHEN 'direct' THEN q WHEN 'culvert' THEN greatest(q, 0)
-                      WHEN 'reversible' THEN greatest(-q, 0) ELSE 0 END) * (0.0283168466 * 86400) AS inflow_cmd,
-        sum(CASE WHEN role IN ('reversible', 'withdrawal') THEN greatest(q, 0) ELSE 0 END) * (0.0283168466 * 86400) AS outflow_cmd,
-        sum(CASE WHEN role = 'withdrawal' THEN greatest(q, 0) ELSE 0 END) * (0.0283168466 * 86400) AS withdrawal_cmd
-    FROM p GROUP BY lake, date
-)
-SELECT lake, date, inflow_cmd, outflow_cmd, withdrawal_cmd, inflow_cmd - withdrawal_cmd AS netflow_cmd,
-       (inflow_cmd - withdrawal_cmd) / 1233.48 AS netflow_acft
-FROM a
+WITH ${water_balance}
+SELECT lake, date, inflow_cmd, outflow_cmd, withdrawal_cmd, netflow_cmd, netflow_acft FROM wb
