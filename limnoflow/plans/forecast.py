@@ -22,6 +22,7 @@ from limnoflow.operators.ensemble import N_MEMBERS, STATISTICS, summarize_member
 from limnoflow.operators.gapfill import fill_by_position
 from limnoflow.operators.histogram import histogram_cdf, quantile_map
 from limnoflow.plans.history import _canal_members, _starts, main_tributary_samplers, preferred_chlorophyll
+from limnoflow.session import materialize
 
 
 def _horizon_days(run: Column, first: int, last: int) -> Column:
@@ -47,9 +48,15 @@ def reach_gauges(structures: DataFrame) -> DataFrame:
     )
 
 
-def monthly_cdfs(values: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Histogram CDF points per key and calendar month."""
+def monthly_cdfs(values: DataFrame, key: str, time: str, value: str, only: DataFrame | None = None) -> DataFrame:
+    """Histogram CDF points per key and calendar month.
+
+    ``only`` (key, month) restricts the work to the curves a caller needs:
+    values of other months are dropped by a semi-join before any shuffle.
+    """
     v = values.select(F.col(key), F.month(time).alias("month"), F.col(value).alias("v"))
+    if only is not None:
+        v = v.join(only.select(key, "month").distinct(), [key, "month"], "left_semi")
     return histogram_cdf(v, [key, "month"], "v")
 
 
@@ -106,11 +113,13 @@ def corrected_ensembles(reach_forecasts: DataFrame, history: DataFrame, observed
     gauged = reach_gauges(structures).select("reach_id")
     steps = forecast_steps(reach_forecasts).join(gauged, "reach_id", "left_semi")
     pick = F.max if use_last_step else F.min
-    month = steps.groupBy("run_date", "reach_id").agg(F.month(pick("valid_time")).alias("month"))
+    # one row per run and reach: computed once, it both selects each run's curves
+    # and limits the distributions to the months some run needs
+    month = materialize(steps.groupBy("run_date", "reach_id").agg(F.month(pick("valid_time")).alias("month")))
     steps = steps.join(month, ["run_date", "reach_id"])
     obs = observed.join(reach_gauges(structures), "station").where(F.col("flow_cms").isNotNull())
-    s_cdf = monthly_cdfs(history.where(F.col("flow_cms").isNotNull()), "reach_id", "sim_date", "flow_cms")
-    o_cdf = monthly_cdfs(obs, "reach_id", "date", "flow_cms")
+    s_cdf = monthly_cdfs(history.where(F.col("flow_cms").isNotNull()), "reach_id", "sim_date", "flow_cms", only=month)
+    o_cdf = monthly_cdfs(obs, "reach_id", "date", "flow_cms", only=month)
     mapped = quantile_map(
         steps, ["reach_id", "month"], "flow_cms", s_cdf.select("reach_id", "month", "bin", "edge", "prob"),
         o_cdf.select("reach_id", "month", "bin", "edge", "prob"), "mapped",

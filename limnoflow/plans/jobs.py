@@ -412,11 +412,16 @@ def ensemble_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _observed_cms(t: Tables) -> DataFrame:
+    """Gap-filled daily flow of the gauged stations, computed once.
+
+    The distributions read it twice (extent, then bin counts); materializing
+    the reduced station-days scans and de-duplicates the readings once.
+    """
     dense = H.dense_daily_flow(daily_values(t, ["FLOW"]), t.structures)
     obs = H.observed_flow_cms(dense, t.structures)
-    return impute_op(obs, ["station"], "date", "flow_cms", "filled").select(
+    return materialize(impute_op(obs, ["station"], "date", "flow_cms", "filled").select(
         "station", "date", F.col("filled").alias("flow_cms")
-    )
+    ))
 
 
 def histogram_cdf(spark: SparkSession, root: str) -> DataFrame:
