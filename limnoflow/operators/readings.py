@@ -18,12 +18,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnoflow.functions.quality import is_counted
+from limnoflow.session import materialize
 
 READING_COLUMNS = (
     "dbkey", "site_code", "parameter_code", "unit_code",
     "reading_time", "value", "qualifier", "received_at",
 )
 
+# Largest number of series keys broadcast into the raw scan (about 20 MB of
+# keys); past it the readings are cleaned unrestricted, with the same result.
+MAX_BROADCAST_SERIES = 500_000
+
+
+def series_reporting(readings: DataFrame, parameters: list[str]) -> DataFrame:
+    """Series (dbkey) with at least one row of the given parameter codes, computed once.
+
+    A narrow scan: two columns, the parameter filter pushed into the Parquet
+    reader, and a distinct reduced map-side before its shuffle.
+    """
+    keys = readings.where(F.col("parameter_code").isin(*parameters)).select("dbkey").distinct()
+    return materialize(keys)
+
+
+def readings_for(readings: DataFrame, parameters: list[str] | None,
+                 max_series: int = MAX_BROADCAST_SERIES) -> DataFrame:
+    """The raw readings a product of ``parameters`` needs, before revisions are resolved.
+
+    The parameter filter itself may only follow revision resolution (a
+    revision may carry another code than the row it replaces), but a winning
+    row with a wanted code always belongs to a series that has such a row.
+    Keeping only those series is therefore exact, and it lets the raw shuffle
+    carry the products' series alone instead of the whole extract.  The key
+    set is counted first and broadcast only under ``max_series``; beyond that
+    the readings pass unrestricted.
+    """
+    if parameters is None:
+        return readings
+    keys = series_reporting(readings, parameters)
+    if keys.count() > max_series:
+        return readings
+    return readings.join(F.broadcast(keys), "dbkey", "left_semi")
+
 
 def latest_readings(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per ``(dbkey, reading_time)``: the latest delivery, then the larger value.
@@ -102,10 +137,11 @@ def station_daily_values(readings: DataFrame, catalog: DataFrame, parameters: li
 
     ``parameters`` limits the parameter codes kept.  The filter applies after
     revisions are resolved, because a revision may carry another parameter
-    code than the row it replaces; products that run often should read the
+    code than the row it replaces; only the series reporting one of the codes
+    are cleaned (``readings_for``).  Products that run often should read the
     cleaned daily table written partitioned by parameter instead.
     """
-    latest = latest_readings(readings, catalog)
+    latest = latest_readings(readings_for(readings, parameters), catalog)
     if parameters is not None:
         latest = latest.where(F.col("parameter").isin(*parameters))
     d = station_daily(latest)

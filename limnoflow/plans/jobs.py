@@ -38,7 +38,7 @@ def daily_values(t: Tables, parameters: list[str] | None = None) -> DataFrame:
 
 def station_days(t: Tables, parameters: list[str]) -> DataFrame:
     """Pooled station-days including those without a counted reading (``n_rows``)."""
-    latest = R.latest_readings(t.gauge_readings, t.series_catalog)
+    latest = R.latest_readings(R.readings_for(t.gauge_readings, parameters), t.series_catalog)
     return R.station_daily(latest.where(F.col("parameter").isin(*parameters)))
 
 
