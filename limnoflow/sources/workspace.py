@@ -36,7 +36,10 @@ def read_series_csv(spark: SparkSession, paths: list[str] | str, null_tokens: tu
         .csv(paths)
         .select("*", F.col("_metadata.file_name").alias("source_file"))
     )
-    name = F.regexp_replace("source_file", "%20", " ")
+    # the file name arrives percent-encoded (a space as %20, a caret as %5E); decode every escape,
+    # keeping a literal plus sign, and keep the raw name if it holds a stray percent sign
+    escaped = F.regexp_replace("source_file", r"\+", "%2B")
+    name = F.coalesce(F.try_url_decode(escaped), F.col("source_file"))
     value = F.when(~F.trim("value_text").isin(*null_tokens), F.trim("value_text").try_cast(DoubleType()))
     date = F.coalesce(
         F.try_to_date(F.substring(F.trim("date_text"), 1, 10), "yyyy-MM-dd"),
