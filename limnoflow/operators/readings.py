@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnoflow.functions.quality import is_counted
-from limnoflow.session import materialize
 
 READING_COLUMNS = (
     "dbkey", "site_code", "parameter_code", "unit_code",
@@ -31,13 +30,14 @@ MAX_BROADCAST_SERIES = 500_000
 
 
 def series_reporting(readings: DataFrame, parameters: list[str]) -> DataFrame:
-    """Series (dbkey) with at least one row of the given parameter codes, computed once.
+    """Series (dbkey) with at least one row of the given parameter codes.
 
     A narrow scan: two columns, the parameter filter pushed into the Parquet
-    reader, and a distinct reduced map-side before its shuffle.
+    reader, and a distinct reduced map-side before its shuffle.  It is cheap
+    enough to run twice (to count the keys, then to broadcast them), which
+    spares writing it out.
     """
-    keys = readings.where(F.col("parameter_code").isin(*parameters)).select("dbkey").distinct()
-    return materialize(keys)
+    return readings.where(F.col("parameter_code").isin(*parameters)).select("dbkey").distinct()
 
 
 def readings_for(readings: DataFrame, parameters: list[str] | None,
