@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limnoflow.llm.texts import slices, whole_text
-from limnoflow.llm.tokenizer_files import json_encoder
+from limnoflow.llm.tokenizer_files import bare_word_encoder
 
 #: The first new symbol; ids are below it.
 FIRST = 1 << 20
@@ -67,14 +67,13 @@ def compress(ids: np.ndarray, rounds: int = 4, least: int = 8) -> Grammar:
     lengths = np.empty(0, np.uint32)
     for _ in range(rounds):
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        bins = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int32)
-        # a pair is no more frequent than its bin, so most pairs need no sorting
-        likely = np.flatnonzero(np.bincount(bins, minlength=1 << 20)[bins] >= least)
-        found, which, n = np.unique(pairs[likely], return_inverse=True, return_counts=True)
-        often = n >= least
+        coded = pa.array(pairs).dictionary_encode()
+        which, found = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+        often = np.bincount(which, minlength=len(found)) >= least
         if not often.any():
             break
-        at, rule = likely[often[which]], (np.cumsum(often) - 1)[which[often[which]]]
+        at = np.flatnonzero(often[which])
+        rule = (np.cumsum(often) - 1)[which[at]]
         # of pairs that overlap, take every other one from the left
         fresh = np.concatenate([[True], np.diff(at) > 1])
         run = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
@@ -95,12 +94,13 @@ def compress(ids: np.ndarray, rounds: int = 4, least: int = 8) -> Grammar:
 def write_archive(docs: DataFrame, path: str, tokenizer: bytes, end_id: int = 1) -> None:
     """Encode all documents and write their blocks to ``path`` in ascending order of doc_id.
 
+    The tokenizer is a .json file whose vocabulary drops white space and case.
     Every document ends with ``end_id``; a null or empty text is that id
     alone.  Documents without doc_id come first.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, block = json_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, block = bare_word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             before = 0
             for texts in slices(batch.column(1)):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -45,6 +46,40 @@ def json_encoder(content: bytes) -> WordEncoder:
     return WordEncoder(encode)
 
 
+#: A word of letters or digits, and the comma or full stop after it.
+PLAIN_WORD = re.compile(r"\s*([^\W_]+)([.,]?)\s*")
+
+
+@lru_cache(maxsize=2)
+def bare_word_encoder(content: bytes) -> WordEncoder:
+    """The ids of ``json_encoder`` for a vocabulary that drops white space and case.
+
+    Such a vocabulary ends a piece at white space, and between a letter or
+    digit and punctuation.  So a word is encoded once for all lines and
+    sentence ends it stands at.
+    """
+    words = WordEncoder(json_encoder(content).encode, limit=500_000)
+
+    def encode(units: list[str]) -> list[bytes]:
+        cut = []
+        for unit in units:
+            pieces = []
+            for part in unit.split("\n"):
+                if found := PLAIN_WORD.fullmatch(part):
+                    word, mark = found.groups()
+                    pieces.append(word.lower() if word.isascii() else word)
+                    if mark:
+                        pieces.append(mark)
+                else:
+                    pieces.append(part)
+            cut.append(pieces)
+        distinct = list({p for pieces in cut for p in pieces})
+        ids = dict(zip(distinct, words.units(distinct), strict=True))
+        return [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
+
+    return WordEncoder(encode, limit=100_000)
+
+
 def _letter_bytes() -> dict[str, int]:
     """The letters that byte-level vocabularies write for the 256 byte values: printable ones stand for themselves."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
