@@ -84,7 +84,7 @@ def find_anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nd
 
 
 def anchor_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """From digest and text to one row per anchor: digest, place, hash."""
+    """From digest, text and copies to one row per anchor: digest, place, hash."""
     for batch in batches:
         digests, texts, before = batch.column(0), batch.column(1), 0
         for part in slices(texts):
@@ -105,12 +105,12 @@ def anchor_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
 
 
 def context_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """From digest, text and anchors to one row per anchor with the bytes before it and from it on."""
+    """From digest, text, copies and anchors to one row per anchor with the bytes before it and from it on."""
     reach = length - GRAM
     for batch in batches:
         for k in range(0, len(batch), 200):
             rows: list[tuple] = []
-            for digest, text, anchors in zip(*(c.to_pylist() for c in batch.slice(k, 200).columns), strict=True):
+            for digest, text, _, anchors in zip(*(c.to_pylist() for c in batch.slice(k, 200).columns), strict=True):
                 raw = text.encode()
                 for a in anchors:
                     at = a["place"]
@@ -195,13 +195,14 @@ def cut_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     if length < GRAM + 1 or length > 2_000:
         raise ValueError(f"length must be from {GRAM + 1} to 2000")
-    texts = distinct_texts(docs)
-    anchors = texts.select("digest", "text").mapInArrow(
+    # all three steps below read the same columns of the texts, so Spark shuffles these once
+    texts = distinct_texts(docs).select("digest", "text", "copies")
+    anchors = texts.mapInArrow(
         lambda b: anchor_batches(b, length), "digest binary, place int, hash long"
     )
     again = anchors.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("hash"))).where("n > 1")
     by_text = again.groupBy("digest").agg(F.collect_list(F.struct("place", "hash")).alias("anchors"))
-    contexts = texts.join(by_text, "digest").select("digest", "text", "anchors").mapInArrow(
+    contexts = texts.join(by_text, "digest").mapInArrow(
         lambda b: context_batches(b, length), "hash long, digest binary, place int, before binary, after binary"
     )
     spans = (

@@ -20,8 +20,8 @@ def whole_text(column: str = "text") -> Column:
 
 
 def text_digest(column: str = "text") -> Column:
-    """128 bits of the text's SHA-256: equal for equal texts only."""
-    return F.unhex(F.substring(F.sha2(whole_text(column).cast("binary"), 256), 1, 32))
+    """128 bits of the text's SHA-256: equal for equal texts only; never null."""
+    return F.coalesce(F.unhex(F.substring(F.sha2(whole_text(column).cast("binary"), 256), 1, 32)), F.lit(b""))
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
