@@ -98,7 +98,8 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     target model is uniform.
     """
     wanted = target.select(F.col("doc_id").alias("_wanted")).where("_wanted is not null").distinct()
-    marked = docs.select("doc_id", whole_text().alias("text")).join(wanted, F.col("doc_id") == F.col("_wanted"), "left")
+    # the target grows with the corpus, so it is never broadcast
+    marked = docs.select("doc_id", whole_text().alias("text")).join(wanted.hint("merge"), F.col("doc_id") == F.col("_wanted"), "left")
     counts = (
         marked.select(F.col("_wanted").isNotNull().alias("target"), "text").mapInArrow(count_batches, "target boolean, gram int, n long")
         .groupBy("target", "gram").agg(F.sum("n").alias("n")).toPandas().sort_values("gram")
