@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text that an encoding step holds in arrays at a time.
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 4_000_000
 
 
 def whole_text(column: str = "text") -> Column:
@@ -45,6 +45,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
+        pa.default_memory_pool().release_unused()  # a worker lives on after its task
 
 
 def take_runs(values: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +94,7 @@ class WordEncoder:
     32-bit ids of each as bytes.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 200_000):
         self.encode, self.limit, self.known = encode, limit, {}
 
     def units(self, units: list[str]) -> list[bytes]:
