@@ -11,11 +11,11 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limnoflow.llm.texts import whole_text
+from limnoflow.llm.texts import slices, whole_text
 
 SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(65, 91))
@@ -166,10 +166,10 @@ def train_line_model(docs: DataFrame, labels: DataFrame, per_class: int = 1_500)
         )
         picked = some if picked is None else picked.union(some)
 
-    @F.pandas_udf("array<double>")
-    def features(texts: pd.Series) -> pd.Series:
-        rows = (line_features(t.encode("utf-8", "surrogatepass").split(b"\n"))[0][:320] for t in texts)
-        return pd.Series([[v for row in r for v in row] for r in rows])
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        rows = (line_features(raw.split(b"\n"))[0][:320] for part in slices(texts) for raw in part.cast(pa.binary()).to_pylist())
+        return pa.array([[v for row in r for v in row] for r in rows], pa.list_(pa.float64()))
 
     sample = (
         docs.select(F.col("doc_id").alias("labelled"), whole_text().alias("text")).join(F.broadcast(picked), "labelled")
@@ -186,9 +186,15 @@ def quality_rules(docs: DataFrame, model: LineModel, min_share: float = 0.5, nam
     """
     changes = model.changes.tolist()
 
-    @F.pandas_udf(RESULT)
-    def judge(texts: pd.Series) -> pd.DataFrame:
-        rows = [measure(t, model, changes, min_share) for t in texts]
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in RESULT.split(", ")])
+    kinds = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}
+    fields = [column.split() for column in RESULT.split(", ")]
+
+    @F.arrow_udf(RESULT)
+    def judge(texts: pa.Array) -> pa.Array:
+        rows = [measure(t, model, changes, min_share) for part in slices(texts) for t in part.to_pylist()]
+        columns = list(zip(*rows, strict=True)) or [[]] * len(fields)
+        return pa.StructArray.from_arrays(
+            [pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields, strict=True)], [name for name, _ in fields]
+        )
 
     return docs.select("*", judge.asNondeterministic()(whole_text()).alias(name))
