@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +31,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A cut inside a character removes that character.
     """
 
-    @F.arrow_udf("string")
-    def readable(kept: pa.Array) -> pa.Array:
-        return pa.array([raw.decode("utf-8", "ignore") for raw in kept.to_pylist()], pa.string())
-
+    # the remains of a cut character become U+FFFD, and go
+    readable = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     cut = repeated_passages.cut_passages(docs).where("n_removed > 0").select(
-        F.col("digest").alias("_digest"), readable("kept").alias("_kept")
+        F.col("digest").alias("_digest"), readable.alias("_kept")
     )
     rows = docs.withColumn("_digest", text_digest()).join(cut, "_digest", "left")
     text = F.coalesce("_kept", "text")
