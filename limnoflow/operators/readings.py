@@ -24,40 +24,28 @@ READING_COLUMNS = (
     "reading_time", "value", "qualifier", "received_at",
 )
 
-# Largest number of series keys broadcast into the raw scan (about 20 MB of
-# keys); past it the readings are cleaned unrestricted, with the same result.
-MAX_BROADCAST_SERIES = 500_000
-
 
 def series_reporting(readings: DataFrame, parameters: list[str]) -> DataFrame:
     """Series (dbkey) with at least one row of the given parameter codes.
 
     A narrow scan: two columns, the parameter filter pushed into the Parquet
-    reader, and a distinct reduced map-side before its shuffle.  It is cheap
-    enough to run twice (to count the keys, then to broadcast them), which
-    spares writing it out.
+    reader, and a distinct reduced map-side before its shuffle.
     """
     return readings.where(F.col("parameter_code").isin(*parameters)).select("dbkey").distinct()
 
 
-def readings_for(readings: DataFrame, parameters: list[str] | None,
-                 max_series: int = MAX_BROADCAST_SERIES) -> DataFrame:
+def readings_for(readings: DataFrame, parameters: list[str] | None) -> DataFrame:
     """The raw readings a product of ``parameters`` needs, before revisions are resolved.
 
     The parameter filter itself may only follow revision resolution (a
     revision may carry another code than the row it replaces), but a winning
     row with a wanted code always belongs to a series that has such a row.
     Keeping only those series is therefore exact, and it lets the raw shuffle
-    carry the products' series alone instead of the whole extract.  The key
-    set is counted first and broadcast only under ``max_series``; beyond that
-    the readings pass unrestricted.
+    carry the products' series alone instead of the whole extract.
     """
     if parameters is None:
         return readings
-    keys = series_reporting(readings, parameters)
-    if keys.count() > max_series:
-        return readings
-    return readings.join(F.broadcast(keys), "dbkey", "left_semi")
+    return readings.join(series_reporting(readings, parameters), "dbkey", "left_semi")
 
 
 def latest_readings(readings: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -86,13 +86,13 @@ def forecast_steps(reach_forecasts: DataFrame) -> DataFrame:
     """
     rf = reach_forecasts.dropDuplicates(["run_date", "reach_id", "valid_time"])
     members = F.slice("member_flows", 1, N_MEMBERS)
-    complete = (F.size("member_flows") >= N_MEMBERS) & ~F.exists(members, lambda m: m.isNull())
+    complete = (F.size("member_flows") >= N_MEMBERS) & ~F.exists(members, lambda m: m.isNull() | F.isnan(m))
     m = rf.where(complete).select(
         "run_date", "reach_id", "valid_time", F.posexplode(members).alias("pos", "flow_cms")
     ).select("run_date", "reach_id", (F.col("pos") + 1).cast("string").alias("series"), "valid_time", "flow_cms")
     ok = F.lit(True)
     for s in STATISTICS:
-        ok = ok & F.col(s).isNotNull()
+        ok = ok & F.col(s).isNotNull() & ~F.isnan(s)
     stack = ", ".join(f"'{s}', {s}" for s in STATISTICS)
     st = rf.where(ok).select(
         "run_date", "reach_id", "valid_time", F.expr(f"stack({len(STATISTICS)}, {stack}) as (series, flow_cms)")

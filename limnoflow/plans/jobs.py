@@ -1,8 +1,9 @@
 """Jobs: each product as a function of a Spark session and the folder of landed tables.
 
-Every job reads only the tables and columns it needs, pushes parameter and test
-filters into the scans, and returns a lazy DataFrame; writing is left to the
-caller (see ``limnoflow.sources.sinks``).
+Every job reads only the tables and columns it needs and pushes parameter and
+test filters into the scans.  Most return a lazy DataFrame.  Jobs with an
+``out`` or ``store`` argument write their tables there at once (by default to a
+new folder below the shared checkpoint folder) and return them as read back.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from limnoflow.session import checkpoint_root, materialize
 from limnoflow.sources import catalog as C
 from limnoflow.sources.catalog import parse_drought_index as parse_pi
 from limnoflow.sources.catalog import station_coordinates as coords
+from limnoflow.sources.sinks import stored
 from limnoflow.sources.tables import Tables
 
 
@@ -62,17 +64,24 @@ def interpolated(t: Tables, tests: tuple[int, ...] | None = None) -> DataFrame:
 
 # ------------------------------------------------------------------ ingest
 
-def clean_readings(spark: SparkSession, root: str) -> DataFrame:
+def clean_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Daily values per series, stored by parameter."""
     t = Tables(spark, root)
-    return R.series_daily(R.latest_readings(t.gauge_readings, t.series_catalog))
+    daily = R.series_daily(R.latest_readings(t.gauge_readings, t.series_catalog))
+    return stored(daily, out or scratch_path(spark, "readings"), ["parameter"])
 
 
-def ingest_lab_results(spark: SparkSession, root: str) -> DataFrame:
-    return lab_daily(Tables(spark, root))
+def ingest_lab_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Daily samples, stored in ``samples``; results whose collection time does not parse go to ``quarantine``."""
+    out = out or scratch_path(spark, "laboratory")
+    good, bad = S.split_unparsable(S.parse_lab_results(Tables(spark, root).lab_results))
+    stored(bad, f"{out}/quarantine")
+    return stored(S.daily_samples(good), f"{out}/samples")
 
 
-def interpolate_lab_series(spark: SparkSession, root: str) -> DataFrame:
-    return interpolated(Tables(spark, root))
+def interpolate_lab_series(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Daily interpolated chemistry, stored."""
+    return stored(interpolated(Tables(spark, root)), out or scratch_path(spark, "interpolated"))
 
 
 # ------------------------------------------------------------------ resampling
@@ -316,9 +325,12 @@ def chlorophyll_record(spark: SparkSession, root: str) -> DataFrame:
 AS_OF = _dt.date(2025, 6, 30)
 
 
-def parse_drought_index(spark: SparkSession, root: str) -> DataFrame:
-    good, _ = parse_pi(Tables(spark, root).drought_index)
-    return good
+def parse_drought_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The weekly index, stored in ``weeks``; rows whose week does not parse go to ``quarantine``."""
+    out = out or scratch_path(spark, "drought")
+    good, bad = parse_pi(Tables(spark, root).drought_index)
+    stored(bad, f"{out}/quarantine")
+    return stored(good, f"{out}/weeks")
 
 
 def expand_packed_et(spark: SparkSession, root: str) -> DataFrame:
@@ -344,9 +356,10 @@ def series_high_water_mark(spark: SparkSession, root: str) -> DataFrame:
     return RF.last_reading_dates(Tables(spark, root).gauge_readings)
 
 
-def audit_completeness(spark: SparkSession, root: str) -> DataFrame:
+def audit_completeness(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Status of every series, stored."""
     t = Tables(spark, root)
-    return RF.audit_completeness(t.series_catalog, t.gauge_readings, AS_OF, 3)
+    return stored(RF.audit_completeness(t.series_catalog, t.gauge_readings, AS_OF, 3), out or scratch_path(spark, "audit"))
 
 
 def check_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -361,32 +374,34 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/limnoflow/{name}-{_uuid.uuid4().hex}"
 
 
-def _refresh_store(spark: SparkSession, root: str, parameters: list[str]) -> DataFrame:
+def _refresh_store(spark: SparkSession, root: str, parameters: list[str], path: str | None) -> DataFrame:
+    """Append to the store at ``path`` what its marks do not cover yet; without a path the store is new."""
     t = Tables(spark, root)
-    store = RF.IncrementalStore(spark, scratch_path(spark, "refresh"))
-    store.append(RF.refresh_rows(t.gauge_readings, t.series_catalog, parameters), write_id=0)
+    store = RF.IncrementalStore(spark, path or scratch_path(spark, "refresh"))
+    store.append(RF.refresh_rows(t.gauge_readings, t.series_catalog, parameters), write_id=store.next_id())
     return store.read()
 
 
-def refresh_flow_series(spark: SparkSession, root: str) -> DataFrame:
-    return RF.shape_flow(_refresh_store(spark, root, RF.FLOW))
+def refresh_flow_series(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return RF.shape_flow(_refresh_store(spark, root, RF.FLOW, store))
 
 
-def refresh_stage_series(spark: SparkSession, root: str) -> DataFrame:
-    return RF.shape_stage(_refresh_store(spark, root, RF.STAGE))
+def refresh_stage_series(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return RF.shape_stage(_refresh_store(spark, root, RF.STAGE, store))
 
 
-def refresh_weather_series(spark: SparkSession, root: str) -> DataFrame:
+def refresh_weather_series(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     units = RF.most_frequent_unit(t.gauge_readings, t.series_catalog, RF.WEATHER)
-    return RF.shape_weather(_refresh_store(spark, root, RF.WEATHER), units)
+    return RF.shape_weather(_refresh_store(spark, root, RF.WEATHER, store), units)
 
 
-def stream_refresh_readings(spark: SparkSession, root: str) -> DataFrame:
+def stream_refresh_readings(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Stream the extract into a store; a call with the same ``base`` resumes from its checkpoint."""
     from limnoflow.streaming.refresh_stream import run_refresh_stream
 
     t = Tables(spark, root)
-    base = scratch_path(spark, "stream")
+    base = base or scratch_path(spark, "stream")
     source = f"{root.rstrip('/')}/gauge_readings.parquet"
     store = run_refresh_stream(spark, source, t.gauge_readings.schema, t.series_catalog,
                                f"{base}/store", f"{base}/checkpoint")
@@ -403,8 +418,10 @@ def member_flows(t: Tables) -> DataFrame:
     return E.daily_member_flows(t.reach_forecasts)
 
 
-def daily_ensemble_flows(spark: SparkSession, root: str) -> DataFrame:
-    return E.daily_ensemble_flows(Tables(spark, root).reach_forecasts)
+def daily_ensemble_flows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Daily flow per member, stored as one dataset per run and reach."""
+    flows = E.daily_ensemble_flows(Tables(spark, root).reach_forecasts)
+    return stored(flows, out or scratch_path(spark, "ensembles"), ["run_date", "reach_id"])
 
 
 def ensemble_summary(spark: SparkSession, root: str) -> DataFrame:

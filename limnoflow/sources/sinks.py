@@ -10,10 +10,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: s
     """One dataset per value of ``partition_by`` (station, parameter, reach, run ...).
 
     With ``overwrite`` only the partitions present in ``df`` are replaced, so
-    refreshing one series never rewrites the others.
+    refreshing one series never rewrites the others.  Rows of one value go
+    to as few tasks as their size allows; a large value is split over several.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -21,6 +22,15 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: s
     )
 
 
+def stored(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a product to ``path`` and return it as read back from there."""
+    if partition_by:
+        write_partitioned(df, path, partition_by)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def to_wide(long: DataFrame, keys: list[str], label: str, value: str, labels: list[str] | None = None) -> DataFrame:
     """Long rows to one column per label (first non-null value per key and label).
 
