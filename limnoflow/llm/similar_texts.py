@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnoflow.llm.components import components
-from limnoflow.llm.texts import distinct_texts, slices, text_digest
+from limnoflow.llm.texts import distinct_texts, slices, text_digest, whole_text
 
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
@@ -177,8 +177,12 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
         keys = [band_keys(signature(s)) if len(s) else [] for part in slices(texts) for s in shingle_sets(part)]
         return pa.array(keys, pa.list_(pa.int64()))
 
-    texts = distinct_texts(docs)
-    signed = texts.select("digest", "first_doc", "copies", bands("text").alias("bands")).checkpoint()
+    # texts are signed where they are read; only their short band keys are shuffled
+    signed = (
+        docs.select(text_digest().alias("digest"), F.col("doc_id").cast("long"), bands(whole_text()).alias("bands"))
+        .groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
+        .checkpoint()
+    )
     members = signed.select("digest", F.explode("bands").alias("bucket"))
     # many bands hold the same texts; one bucket stands for all of them
     buckets = (
@@ -196,7 +200,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
 
     own = F.pmod(F.xxhash64("digest", "m.bucket"), F.col("m.blocks")).cast("int")
     compared = (
-        texts.join(met, "digest").select("digest", "met", sets("text").alias("s"))
+        distinct_texts(docs).join(met, "digest").select("digest", "met", sets("text").alias("s"))
         .select("digest", "s", F.col("met.bucket").alias("buckets"), F.explode("met").alias("m"))
         .select("*", own.alias("side")).select("*", F.explode(F.sequence(F.lit(0), F.col("m.blocks") - 1)).alias("with"))
         .select(
@@ -227,6 +231,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def drop_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Keep one document of each class of similar texts: a row with the class's smallest doc_id."""
-    stays = similar_texts(docs, threshold).where("stays").select(F.col("digest").alias("_digest"), F.col("first_doc").alias("_first"))
-    rows = docs.withColumn("_digest", text_digest()).join(stays, "_digest")
-    return rows.where(F.col("doc_id").cast("long").eqNullSafe(F.col("_first"))).dropDuplicates(["_digest"]).select(*docs.columns)
+    # one key for the join and for repeated rows, so that the texts are shuffled once
+    row = lambda digest, doc_id: F.concat(digest, F.coalesce(doc_id.cast("long").cast("string"), F.lit("")).cast("binary"))
+    stays = similar_texts(docs, threshold).where("stays").select(row(F.col("digest"), F.col("first_doc")).alias("_row"))
+    rows = docs.withColumn("_row", row(text_digest(), F.col("doc_id"))).join(stays, "_row", "left_semi")
+    return rows.dropDuplicates(["_row"]).select(*docs.columns)
