@@ -46,8 +46,8 @@ def json_encoder(content: bytes) -> WordEncoder:
     return WordEncoder(encode)
 
 
-#: A word of letters or digits, and the comma or full stop after it.
-PLAIN_WORD = re.compile(r"\s*([^\W_]+)([.,]?)\s*")
+#: A word of letters or digits, and the comma or full stop after it.  The separators U+001C to U+001F have ids of their own.
+PLAIN_WORD = re.compile(r"[^\S\x1c-\x1f]*([^\W_]+)([.,]?)[^\S\x1c-\x1f]*")
 
 
 @lru_cache(maxsize=2)

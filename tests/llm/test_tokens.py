@@ -21,8 +21,8 @@ from tests.llm.rows import no_documents, odd_documents, words
 @pytest.fixture(scope="module")
 def docs(spark):
     draw = random.Random(4)
-    noise = ["".join(draw.choice(" \n\t\x85ab'sé1.,  ") for _ in range(draw.randint(0, 60))) for _ in range(300)]
-    texts = ["it's  fine 're", "漢字のテキスト", "x" * 3000, "say <|endoftext|> or <|startoftext|> here", words(3000, 2), *noise]
+    noise = ["".join(draw.choice(" \n\t\x85\x1c\x1d\x1e\x1fab'sé1.,  ") for _ in range(draw.randint(0, 60))) for _ in range(300)]
+    texts = ["it's  fine 're", "漢字のテキスト", "x" * 3000, "say <|endoftext|> or <|startoftext|> here", "a \x1cword word\x1f b.\x1d", words(3000, 2), *noise]
     real = [r["text"] for r in spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").collect()]
     return odd_documents(spark, [*texts, *real]).cache()
 
