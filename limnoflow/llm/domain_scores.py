@@ -1,122 +1,146 @@
 """Cross-entropy difference of documents between a target and a background language model.
 
-Both are trigram models over the same vocabulary, the 256 byte values, with
-the same smoothing.  Documents that read like the target get low scores.
+Both are bigram models over the same words, with the same smoothing.
+Documents that read like the target get low scores.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnoflow.llm.texts import slices, whole_text
 
+#: Text whose words are counted together before they are sent on.
+COUNTED_BYTES = 16_000_000
+#: Share of the shorter n-gram in a chance, and how many equally likely words stand below the counted ones.  Both are the
+#: same for corpora of any size, so words that neither model knows don't speak for the smaller one.
+SHARE, VOCABULARY = 0.3, 1 << 20
+COUNTS_SCHEMA = "slice long, place int, gram long, target long, other long, docs binary"
 
-def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends at every byte of the texts, and where each text starts; two zero bytes stand before a text."""
-    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8).astype(np.int32)
-    grams = data.copy()
-    begins = starts[:-1][sizes > 0]
-    for back in (1, 2):
-        shifted = np.concatenate([np.zeros(back, np.int32), data[:-back]])[: len(data)]
-        for k in range(back):
-            at = begins + k
-            shifted[at[at < len(data)]] = 0
-        grams += shifted << (8 * back)
-    if len(data):
-        short = begins[sizes[sizes > 0] == 1] + 1  # the text after one of a single byte
-        grams[short[short < len(data)]] &= 0xFF
-    return grams, starts
-
-
-def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trigram counts of one task: of the target texts and of all others."""
-    total = {True: {}, False: {}}
+
+def pack(docs: pa.RecordBatch) -> bytes:
+    """The rows as one compressed Arrow stream."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(docs)
+    return sink.getvalue().to_pybytes()
+
+
+def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of each distinct word, the word at each place as its number from 1, and the number of words of each text.
+
+    A word is a run of letters and digits in any case.  Every other character
+    but white space, and every Chinese or Japanese one, is a word of its own.
+    """
+    apart = pc.replace_substring_regex(pc.utf8_lower(texts), r"([^\pL\pM\pN\s]|[\p{Han}\p{Hiragana}\p{Katakana}])", r" \1 ")
+    parts = pc.utf8_split_whitespace(apart)
+    words = parts.flatten()
+    real = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
+    owner = np.repeat(np.arange(len(texts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
+    coded = words.filter(pa.array(real)).dictionary_encode()
+    hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    return hashes, coded.indices.to_numpy().astype(np.int64) + 1, np.bincount(owner[real], minlength=len(texts))
+
+
+def bigrams(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of neighbours, the pair that ends at each place, and the word before each place; 0 stands before a text."""
+    before = np.concatenate([[0], codes[:-1]])[: len(codes)]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+    pairs, at = np.unique(before << 32 | codes, return_inverse=True)
+    return pairs, at, before
+
+
+def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice of texts, how often the target's texts and the others hold each word and pair, and one row with the texts' words.
+
+    The first n-gram counts texts, the last one all words.
+    """
+    name = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for wanted in (True, False):
-            for part in slices(batch.column(1).filter(pc.equal(batch.column(0), wanted))):
-                grams, n = np.unique(trigrams(part)[0], return_counts=True)
-                own = total[wanted]
-                for g, c in zip(grams.tolist(), n.tolist(), strict=True):
-                    own[g] = own.get(g, 0) + c
-    for wanted, own in total.items():
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([wanted] * len(own), pa.bool_()), pa.array(own.keys(), pa.int32()), pa.array(own.values(), pa.int64())],
-            ["target", "gram", "n"],
-        )
-
-
-def trigram_losses(grams: np.ndarray, counts: np.ndarray, prior: float = 8.0) -> Iterator[np.ndarray]:
-    """Loss (negative log probability) of all trigrams, 65,536 at a time in order of the first byte.
-
-    Each order leans on the next shorter one with the weight of ``prior`` counts.
+        first = 0
+        for texts in slices(batch.column(2), COUNTED_BYTES):
+            hashes, codes, sizes = word_codes(texts)
+            wanted = batch.column(1).slice(first, len(texts))
+            pairs, at, _ = bigrams(codes, sizes)
+            inside = wanted.to_numpy(zero_copy_only=False)
+            side, sides = np.repeat(inside, sizes), []
+            for own, of_texts in ((side, inside), (~side, ~inside)):
+                n = np.bincount(codes[own], minlength=len(hashes) + 1)
+                n[0] = (of_texts & (sizes > 0)).sum()
+                sides.append(np.concatenate([n, np.bincount(at[own], minlength=len(pairs)), [own.sum()]]))
+            named = np.concatenate([np.array([1], np.uint64), hashes])
+            both = named[pairs >> 32] * np.uint64(0x9E3779B97F4A7C15) + named[pairs & 0xFFFFFFFF]
+            grams = np.concatenate([named, both, np.array([2], np.uint64)]).view(np.int64)
+            words = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(codes, pa.int32()))
+            docs = pack(pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), wanted, words], ["doc_id", "wanted", "words"]))
+            # the row with the texts has a place of its own, so that these rows spread over the tasks
+            columns = [
+                np.full(len(grams) + 1, name), np.arange(-1, len(grams), dtype=np.int32), np.concatenate([[name * 31 + 7], grams]),
+                *(np.concatenate([[0], n]) for n in sides),
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, columns), pa.concat_arrays([pa.array([docs], pa.binary()), pa.nulls(len(grams), pa.binary())])],
+                ["slice", "place", "gram", "target", "other", "docs"],
+            )
+            first, name = first + len(texts), name + 1
+
+
+def own_counts(owner: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """How often the text of each place holds the code that stands there."""
+    _, at, n = np.unique(owner << 32 | codes, return_inverse=True, return_counts=True)
+    return n[at]
+
+
+def score_slice(table: pa.Table) -> pa.Table:
+    """Scores of one slice's texts from the corpus-wide counts of its words and pairs.
+
+    A text is left out of the model that counts it.
     """
-    pairs, single = np.zeros((256, 256)), np.zeros(256)
-    np.add.at(pairs, ((grams >> 8) & 255, grams & 255), counts)
-    np.add.at(single, grams & 255, counts)
-    one = (single + 1) / (single.sum() + 256)
-    two = (pairs + prior * one) / (pairs.sum(axis=1, keepdims=True) + prior)
-    bounds = np.searchsorted(grams, np.arange(257) << 16)
-    for a in range(256):
-        three = np.zeros(65_536)
-        run = slice(bounds[a], bounds[a + 1])
-        three[grams[run] & 65_535] = counts[run]
-        three = three.reshape(256, 256)
-        yield -np.log((three + prior * two) / (three.sum(axis=1, keepdims=True) + prior)).ravel()
-
-
-_TABLES: dict[str, np.ndarray] = {}
-
-
-def loss_difference(name: str, target: tuple, background: tuple) -> np.ndarray:
-    """Target minus background loss of each trigram; a worker keeps the latest table (67 MB)."""
-    if name not in _TABLES:
-        _TABLES.clear()
-        table = np.empty(1 << 24, np.float32)
-        for a, (x, y) in enumerate(zip(trigram_losses(*target), trigram_losses(*background), strict=True)):
-            table[a << 16 : (a + 1) << 16] = x - y
-        _TABLES[name] = table
-    return _TABLES[name]
+    place = table["place"].to_numpy()
+    docs = pa.ipc.open_stream(table["docs"].filter(pa.array(place < 0))[0].as_py()).read_next_batch()
+    sizes = pc.list_value_length(docs["words"]).to_numpy().astype(np.int64)
+    wanted, codes = docs["wanted"].to_numpy(zero_copy_only=False), docs["words"].flatten().to_numpy().astype(np.int64)
+    pairs, at, before = bigrams(codes, sizes)
+    owner, starts = np.repeat(np.arange(len(sizes)), sizes), before == 0
+    own_word, own_pair = own_counts(owner, codes), own_counts(owner, at)
+    own_before = np.where(starts, 1, np.concatenate([[0], own_word[:-1]])[: len(codes)])
+    losses = []
+    for name, inside in (("target", wanted), ("other", ~wanted)):
+        counts = np.zeros(len(place), np.int64)
+        counts[place] = table[name].to_numpy()  # place -1 is the last
+        left_out, total = inside[owner], counts[-2] - sizes * inside
+        one = (1 - SHARE) * (counts[codes] - own_word * left_out) / np.maximum(total[owner], 1) + SHARE / VOCABULARY
+        pair = counts[len(place) - 2 - len(pairs) + at] - own_pair * left_out
+        known = counts[before] - own_before * left_out
+        losses.append(-np.log((1 - SHARE) * pair / np.maximum(known, 1) + SHARE * one))
+    score = np.bincount(owner, losses[0] - losses[1], len(sizes)) / np.maximum(sizes, 1)
+    return pa.table({"doc_id": docs["doc_id"], "n_tokens": sizes, "score": score})
 
 
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """doc_id, n_tokens and score: mean loss per byte under the target model minus that under the background model.
+    """doc_id, n_tokens and score: mean loss per word under the target model minus that under the background model.
 
     ``target`` has the doc_id of documents like those wanted.  Its model counts
-    all of them, the background model counts all other documents; both grow
-    with the corpus, while the tables stay within 256^3 trigrams.  Null and
-    empty texts have no tokens and score 0.  With no target document, the
-    target model is uniform.
+    all of them, the background model counts all other documents.  The counts
+    are a table that grows with the corpus: every slice of documents sends its
+    words and pairs there and gets back the counts of just these.  A document
+    is scored without its own counts.  Null and blank texts have no words and
+    score 0.  With no target document, the target model knows no word.
     """
     wanted = target.select(F.col("doc_id").alias("_wanted")).where("_wanted is not null").distinct()
     # the target grows with the corpus, so it is never broadcast
     marked = docs.select("doc_id", whole_text().alias("text")).join(wanted.hint("merge"), F.col("doc_id") == F.col("_wanted"), "left")
-    counts = (
-        marked.select(F.col("_wanted").isNotNull().alias("target"), "text").mapInArrow(count_batches, "target boolean, gram int, n long")
-        .groupBy("target", "gram").agg(F.sum("n").alias("n")).toPandas().sort_values("gram")
+    rows = marked.select(F.col("doc_id").cast("long"), F.col("_wanted").isNotNull().alias("wanted"), "text")
+    everywhere = Window.partitionBy("gram")
+    counts = rows.mapInArrow(count_slices, COUNTS_SCHEMA).select(
+        "slice", "place", F.sum("target").over(everywhere).alias("target"), F.sum("other").over(everywhere).alias("other"), "docs"
     )
-    models = [tuple(counts[counts["target"] == side][c].to_numpy() for c in ("gram", "n")) for side in (True, False)]
-    name = hashlib.sha256(b"".join(x.tobytes() for model in models for x in model)).hexdigest()
-
-    @F.arrow_udf("n_tokens long, score double")
-    def score(texts: pa.Array) -> pa.Array:
-        table, sizes, means = loss_difference(name, *models), [], []
-        for part in slices(texts):
-            grams, starts = trigrams(part)
-            sums = np.concatenate([[0.0], np.cumsum(table[grams], dtype=np.float64)])
-            n = np.diff(starts)
-            sizes.append(n)
-            means.append((sums[starts[1:]] - sums[starts[:-1]]) / np.maximum(n, 1))
-        columns = [np.concatenate(x) if x else np.empty(0) for x in (sizes, means)]
-        return pa.StructArray.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.float64())], ["n_tokens", "score"])
-
-    return docs.select("doc_id", score(whole_text()).alias("s")).select("doc_id", "s.*")
+    return counts.groupBy("slice").applyInArrow(score_slice, "doc_id long, n_tokens long, score double")

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 from zlib import crc32
@@ -125,3 +126,29 @@ def test_scores_of_odd_rows(spark, texts):
     assert len(rows) == docs.count() and all(r["n_tokens"] or r["score"] == 0 for r in rows)
     same = {}
     assert all(same.setdefault(r["doc_id"], r["score"]) == r["score"] for r in rows)
+
+
+def test_scores_tell_texts_of_equal_letter_triples_apart(spark):
+    # made-up texts: both kinds hold the same words and triples of letters, but in other phrases
+    draw = random.Random(8)
+    kinds = [["tat tot", "tut tet", "tit tyt"], ["tat tet", "tut tyt", "tit tot"]]
+    rows = [(k, " ".join(draw.choice(kinds[k % 2]) for _ in range(60))) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = score_documents(docs, docs.where("doc_id % 2 = 0 and doc_id < 200")).where("doc_id >= 200").collect()
+    assert len(found) == 100 * 2 and all(r["n_tokens"] == 120 for r in found)
+    assert max(r["score"] for r in found if r["doc_id"] % 2 == 0) < min(r["score"] for r in found if r["doc_id"] % 2) - 0.5
+
+
+def test_scores_equal_a_plain_count(spark):
+    texts = {0: "a b a", 1: "a b", 2: "b a c", 3: "C.", 4: "  b\n字a "}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    split = {k: re.findall(r"字|[a-c.]", t.lower()) for k, t in texts.items()}
+    for r in score_documents(docs, docs.where("doc_id < 2")).collect():
+        own, loss = split[r["doc_id"]], []
+        for side in ([0, 1], [2, 3, 4]):
+            rest = [split[k] for k in side if k != r["doc_id"]]
+            one, two = Counter(w for t in rest for w in t), Counter(p for t in rest for p in zip([None, *t], t, strict=False))
+            one_n, before = sum(one.values()), one | Counter({None: len(rest)})
+            chance = lambda v, w: 0.7 * two[v, w] / max(before[v], 1) + 0.3 * (0.7 * one[w] / max(one_n, 1) + 0.3 / 2**20)
+            loss.append(-sum(np.log(chance(v, w)) for v, w in zip([None, *own], own, strict=False)))
+        assert r["n_tokens"] == len(own) and abs(r["score"] - (loss[0] - loss[1]) / len(own)) < 1e-9
