@@ -4,6 +4,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +101,25 @@ def test_vector_search_recall_and_scores(spark):
     assert len(found) == asked.count() and hits / (20 * len(found)) >= 0.9
 
 
+@pytest.mark.parametrize("clustered", [True, False])
+def test_vector_search_recall_over_full_parts(spark, clustered):
+    draw, n = np.random.default_rng(3), 40_000
+    x = draw.normal(size=(n, 64))
+    if clustered:
+        x = draw.normal(size=(60, 64))[draw.integers(0, 60, n)] + x / 2
+    x *= draw.uniform(0.5, 2, (n, 1))
+    vectors = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(n), "embedding": list(x)})).cache()
+    found = {}
+    for r in nearest_vectors(vectors, vectors.where("vec_id % 400 = 0")).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    hits = 0
+    for q, own in found.items():
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        hits += len(own & {*np.argsort(-scores)[:20].tolist()})
+    assert len(found) == 100 and hits / 2000 >= 0.9
+
+
 def test_vector_search_on_odd_rows(spark):
     rows = [(k, [float(k % 7), 1.0]) for k in range(8)] + [(3, [3.0, 1.0]), (8, None), (9, [0.0, 0.0]), (10, [float("nan"), 1.0]), (11, [None, 1.0]), (None, [1.0, 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
