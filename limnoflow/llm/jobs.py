@@ -15,6 +15,7 @@ from limnoflow.llm import (
     repeated_passages,
     sequence_packing,
     similar_texts,
+    token_alignment,
     token_archive,
     token_counts,
     vector_search,
@@ -78,3 +79,11 @@ def document_tokens(spark: SparkSession, root: str, cache: str | None = None) ->
     """Token counts of every document; without a cache folder of its own, a run starts with an empty cache."""
     cache = cache or f"{checkpoint_root(spark).rstrip('/')}/token-counts-{uuid4().hex}"
     return token_counts.count_tokens(read_table(spark, root, "documents"), cache, tokenizer_file("piece_bpe_32k.model"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary stand for each other in every document."""
+    docs = read_table(spark, root, "documents")
+    return token_alignment.alignment_report(
+        docs, checkpoint_root(spark), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )

@@ -80,7 +80,7 @@ def bare_word_encoder(content: bytes) -> WordEncoder:
     return WordEncoder(encode, limit=100_000)
 
 
-def _letter_bytes() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters that byte-level vocabularies write for the 256 byte values: printable ones stand for themselves."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
@@ -97,7 +97,7 @@ def byte_json_encoder(content: bytes) -> WordEncoder:
     import tiktoken
 
     file = json.loads(content)
-    letters = _letter_bytes()
+    letters = byte_letters()
     added = [t["content"] for t in file["added_tokens"]]
     ranks = {bytes(map(letters.__getitem__, t)): i for t, i in file["model"]["vocab"].items() if t not in added}
     merges = tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
