@@ -1,25 +1,33 @@
-import random
-
+import numpy as np
 import pytest
 
-from limnoflow.llm.phrase_prints import phrase_print, phrases, print_likeness, set_likeness, smallest_hashes
+from limnoflow.llm.phrase_prints import phrase_hashes, phrase_print, phrases, print_likeness, set_likeness, smallest_hashes
 from tests.llm.rows import no_documents, odd_documents, words
 
 
 def test_phrases_are_the_shortest_new_strings():
-    assert phrases("") == set()
-    assert phrases("aaaaaa") == {"a", "aa", "aaa"}
-    assert phrases("abababa") == {"a", "b", "ab", "aba"}
+    assert phrases("") == []
+    assert phrases("aaaaaa") == ["a", "aa", "aaa"]
+    assert phrases("abababa") == ["a", "b", "ab", "aba"]
+
+
+def test_equal_phrases_have_equal_hashes_wherever_they_stand():
+    texts = [words(300, k) + "漢字😀" * k for k in range(8)]
+    values = {}
+    for text in texts:
+        for phrase, value in zip(phrases(text), phrase_hashes(text).tolist(), strict=True):
+            assert values.setdefault(phrase, value) == value
+    assert len(set(values.values())) >= len(values) - 1
 
 
 def test_likeness_estimates_the_shared_phrases():
-    draw = random.Random(5)
+    draw = np.random.default_rng(5)
     for size in (10, 100, 3000):
-        one = {str(draw.random()) for _ in range(size)}
-        other = set(list(one)[: size // 2]) | {str(draw.random()) for _ in range(size // 2)}
-        exact = len(one & other) / len(one | other)
+        values = draw.integers(1 << 32, size=2 * size).astype(np.uint32)
+        one, other = values[:size], values[size // 2 : size + size // 2]
+        exact = len(np.intersect1d(one, other)) / len(np.union1d(one, other))
         assert set_likeness(smallest_hashes(one), smallest_hashes(other)) == pytest.approx(exact, abs=0.15 if size > 60 else 1e-9)
-    assert set_likeness(b"", b"") == 1 and set_likeness(b"", smallest_hashes({"a"})) == 0
+    assert set_likeness(b"", b"") == 1 and set_likeness(b"", smallest_hashes(phrase_hashes("a"))) == 0
 
 
 def test_prints_of_columns(spark):
