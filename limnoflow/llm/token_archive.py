@@ -61,11 +61,11 @@ class Grammar:
         return self.expand(self.symbols[a:b])[start - skipped : stop - skipped]
 
 
-def compress(ids: np.ndarray, rounds: int = 4, least: int = 8) -> Grammar:
-    """Replace every pair of symbols that occurs ``least`` times or more, in up to ``rounds`` passes."""
+def compress(ids: np.ndarray, least: int = 8) -> Grammar:
+    """Replace pairs of symbols that occur ``least`` times or more, pass by pass, until there are none."""
     symbols, rules, done = ids.astype(np.uint32), np.empty((0, 2), np.uint32), []
     lengths = np.empty(0, np.uint32)
-    for _ in range(rounds):
+    while True:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
         coded = pa.array(pairs).dictionary_encode()
         which, found = coded.indices.to_numpy(), coded.dictionary.to_numpy()

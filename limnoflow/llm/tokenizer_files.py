@@ -6,6 +6,7 @@ import base64
 import json
 import os
 import re
+import unicodedata
 from array import array
 from functools import lru_cache
 
@@ -56,7 +57,9 @@ def bare_word_encoder(content: bytes) -> WordEncoder:
 
     Such a vocabulary ends a piece at white space, and between a letter or
     digit and punctuation.  So a word is encoded once for all lines and
-    sentence ends it stands at.
+    sentence ends it stands at.  Some letters become a letter and a mark when
+    they are normalised; such a mark joins the punctuation after it, so they
+    stay together.
     """
     words = WordEncoder(json_encoder(content).encode, limit=500_000)
 
@@ -65,8 +68,9 @@ def bare_word_encoder(content: bytes) -> WordEncoder:
         for unit in units:
             pieces = []
             for part in unit.split("\n"):
-                if found := PLAIN_WORD.fullmatch(part):
-                    word, mark = found.groups()
+                found = PLAIN_WORD.fullmatch(part)
+                word, mark = found.groups() if found else ("", "")
+                if found and (not mark or word.isascii() or unicodedata.normalize("NFC", word).lower()[-1].isalnum()):
                     pieces.append(word.lower() if word.isascii() else word)
                     if mark:
                         pieces.append(mark)

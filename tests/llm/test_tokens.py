@@ -22,7 +22,8 @@ from tests.llm.rows import no_documents, odd_documents, words
 def docs(spark):
     draw = random.Random(4)
     noise = ["".join(draw.choice(" \n\t\x85\x1c\x1d\x1e\x1fab'sé1.,  ") for _ in range(draw.randint(0, 60))) for _ in range(300)]
-    texts = ["it's  fine 're", "漢字のテキスト", "x" * 3000, "say <|endoftext|> or <|startoftext|> here", "a \x1cword word\x1f b.\x1d", words(3000, 2), *noise]
+    texts = ["it's  fine 're", "漢字のテキスト", "x" * 3000, "say <|endoftext|> or <|startoftext|> here", "a \x1cword word\x1f b.\x1d",
+             "ড়, য়. क़, শড়, הדוּ, İ, aİ. é, e\u0301,", words(3000, 2), *noise]
     real = [r["text"] for r in spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").collect()]
     return odd_documents(spark, [*texts, *real]).cache()
 
@@ -98,7 +99,7 @@ def test_archive_reads_back_every_document(docs, tmp_path):
 def test_grammar_round_trip_and_random_access():
     draw = np.random.default_rng(1)
     for ids in (np.zeros(0, int), np.array([5]), np.full(1001, 7), np.tile(draw.integers(0, 40, 60), 50), draw.integers(0, 9, 5000)):
-        g = compress(ids, rounds=6, least=4)
+        g = compress(ids, least=4)
         assert g.expand(g.symbols).tolist() == ids.tolist()
         for start, stop in ((0, len(ids)), (len(ids) // 3, len(ids) // 2), (len(ids) // 2, len(ids) // 2 + 1)):
             assert g.read(start, stop).tolist() == ids[start:stop].tolist()
