@@ -48,28 +48,29 @@ def readings_for(readings: DataFrame, parameters: list[str] | None) -> DataFrame
     return readings.join(series_reporting(readings, parameters), "dbkey", "left_semi")
 
 
-def latest_readings(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+def latest_readings(readings: DataFrame, catalog: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``(dbkey, reading_time)``: the latest delivery, then the larger value.
 
-    Remaining ties (equal delivery time and value) are broken by the larger
-    qualifier, site, parameter and unit text, so the choice never depends on
-    row order.
+    Remaining ties take the smallest site, parameter and unit text, so the
+    choice never depends on row order.  ``within`` names further columns of
+    ``readings``, such as a delivery's day, that keep rows apart; they are
+    passed on.
 
     Adds ``station`` (the site code, else the catalog station of the dbkey;
     rows with neither are dropped), ``date``, ``counted`` and ``masked`` (the
     value where the reading counts).  Columns: dbkey, station, parameter, unit,
     reading_time, date, received_at, value, qualifier, counted, masked.
     """
-    r = readings.select(*READING_COLUMNS).withColumn("date", F.to_date("reading_time"))
+    r = readings.select(*READING_COLUMNS, *within).withColumn("date", F.to_date("reading_time"))
     r = r.repartition("dbkey", "date")
-    latest = (
-        r.groupBy("dbkey", "date", "reading_time")
-        .agg(
-            F.max(
-                F.struct("received_at", "value", "qualifier", "site_code", "parameter_code", "unit_code")
-            ).alias("w")
-        )
-        .select("dbkey", "date", "reading_time", "w.*")
+    absent = F.col("value").isNull() | F.isnan("value")
+    order = F.struct(
+        (-F.unix_micros(F.col("received_at").cast("timestamp"))).alias("age"), absent.alias("absent"),
+        F.when(~absent, -F.col("value")).alias("size"), F.col("site_code").isNull().alias("no_site"),
+        "site_code", "parameter_code", "unit_code", "qualifier", "received_at", "value",
+    )
+    latest = r.groupBy("dbkey", "date", "reading_time", *within).agg(F.min(order).alias("w")).select(
+        "dbkey", "date", "reading_time", *within, "w.*"
     )
     stations = catalog.select("dbkey", F.col("station").alias("catalog_station"))
     out = (
@@ -82,7 +83,7 @@ def latest_readings(readings: DataFrame, catalog: DataFrame) -> DataFrame:
             "dbkey", "station",
             F.col("parameter_code").alias("parameter"),
             F.col("unit_code").alias("unit"),
-            "reading_time", "date", "received_at", "value", "qualifier", "counted", "masked",
+            "reading_time", "date", "received_at", "value", "qualifier", "counted", "masked", *within,
         )
     )
     return out
@@ -94,7 +95,7 @@ def series_daily(latest: DataFrame) -> DataFrame:
     Station, parameter and unit are those of the day's latest delivered reading.
     """
     return latest.groupBy("dbkey", "date").agg(
-        F.max_by(F.struct("station", "parameter", "unit"), F.struct("received_at", "value", "reading_time")).alias("a"),
+        F.max_by(F.struct("station", "parameter", "unit"), F.struct("received_at", "reading_time")).alias("a"),
         F.avg("masked").alias("value"),
         F.count("masked").alias("n_readings"),
     ).select("dbkey", "a.station", "a.parameter", "a.unit", "date", "value", "n_readings")

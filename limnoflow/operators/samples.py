@@ -33,34 +33,37 @@ def split_unparsable(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def daily_samples(parsed_good: DataFrame) -> DataFrame:
-    """Daily sample means per station, test and date.
+def sample_days(parsed_good: DataFrame, *batch: str) -> DataFrame:
+    """Sample means per station, test and date, and per ``batch`` columns where given.
 
     A result_id counts once.  ``value`` is the mean of the day's numeric results
     (null if none), ``unit`` the trimmed unit of the day's earliest result (then
-    smallest result_id), ``n_results`` counts results and ``days`` is the day
-    counter: days since the series' first date plus that date's day of month.
+    smallest result_id) and ``n_results`` counts results.
     """
+    keys = ["station", "test_number", "date", *batch]
     r = (
         parsed_good.select(
-            "result_id", "station", "test_number", "collected_at", "number",
-            F.trim("units").alias("unit"),
+            "result_id", "station", "test_number", "collected_at", "number", F.trim("units").alias("unit"), *batch
         )
         .withColumn("date", F.to_date("collected_at"))
         .repartition("station", "test_number", "date")
     )
-    one = r.groupBy("station", "test_number", "date", "result_id").agg(
+    one = r.groupBy(*keys, "result_id").agg(
         F.first("collected_at").alias("collected_at"),
         F.first("number").alias("number"),
         F.first("unit").alias("unit"),
     )
-    daily = one.groupBy("station", "test_number", "date").agg(
+    return one.groupBy(*keys).agg(
         F.avg("number").alias("value"),
         F.min_by("unit", F.struct("collected_at", "result_id")).alias("unit"),
         F.count(F.lit(1)).alias("n_results"),
     )
+
+
+def daily_samples(parsed_good: DataFrame) -> DataFrame:
+    """``sample_days`` with the day counter ``days``: days since the series' first date plus that date's day of month."""
     first = F.min("date").over(Window.partitionBy(*SERIES))
-    return daily.withColumn(
+    return sample_days(parsed_good).withColumn(
         "days", (F.datediff("date", first) + F.dayofmonth(first)).cast("int")
     ).select("station", "test_number", "date", "value", "unit", "n_results", "days")
 

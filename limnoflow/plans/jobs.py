@@ -396,6 +396,22 @@ def refresh_weather_series(spark: SparkSession, root: str, store: str | None = N
     return RF.shape_weather(_refresh_store(spark, root, RF.WEATHER, store), units)
 
 
+def refresh_lab_series(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Append the laboratory deliveries that came after the store's last one; each series keeps its first day counter.
+
+    Results whose collection time does not parse go to ``_quarantine`` in the store.
+    """
+    t = Tables(spark, root)
+    stored_days = RF.IncrementalStore(spark, store or scratch_path(spark, "laboratory-refresh"), S.SERIES)
+    arrived = RF.delivered_results(t.lab_results, t.lab_deliveries, after=stored_days.last_id())
+    last = arrived.agg(F.max(RF.BATCH)).first()[0]
+    if last is not None:
+        good, bad = S.split_unparsable(S.parse_lab_results(arrived))
+        bad.write.mode("overwrite").parquet(f"{stored_days.path}/_quarantine/write_id={last}")
+        stored_days.append(S.sample_days(good, RF.BATCH), write_id=last)
+    return RF.shape_lab(stored_days.read(), stored_days.marks())
+
+
 def stream_refresh_readings(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Stream the extract into a store; a call with the same ``base`` resumes from its checkpoint."""
     from limnoflow.streaming.refresh_stream import run_refresh_stream
@@ -404,7 +420,7 @@ def stream_refresh_readings(spark: SparkSession, root: str, base: str | None = N
     base = base or scratch_path(spark, "stream")
     source = f"{root.rstrip('/')}/gauge_readings.parquet"
     store = run_refresh_stream(spark, source, t.gauge_readings.schema, t.series_catalog,
-                               f"{base}/store", f"{base}/checkpoint")
+                               f"{base}/store", f"{base}/checkpoint", f"{base}/open")
     return store.select("dbkey", "station", "parameter", "date", "value")
 
 

@@ -4,8 +4,8 @@ latest AS (
     FROM gauge_readings
     QUALIFY row_number() OVER (
         PARTITION BY dbkey, reading_time
-        ORDER BY received_at DESC, value DESC NULLS LAST, qualifier DESC NULLS LAST,
-                 site_code DESC NULLS LAST, parameter_code DESC NULLS LAST, unit_code DESC NULLS LAST) = 1
+        ORDER BY received_at DESC, value DESC NULLS LAST,
+                 site_code, parameter_code, unit_code, qualifier) = 1
 ),
 r AS (
     SELECT l.*, coalesce(l.site_code, c.station) AS station,

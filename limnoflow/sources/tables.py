@@ -21,6 +21,11 @@ TABLES = (
     "weather_grid",
     "packed_et",
     "drought_index",
+    "lakes",
+    "farm_canal_flows",
+    "operations_history",
+    "lab_deliveries",
+    "model_files",
 )
 
 

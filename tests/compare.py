@@ -12,6 +12,7 @@ import pandas as pd
 TABLES = (
     "gauge_readings", "lab_results", "series_catalog", "station_sites", "structures", "rating_curves",
     "reach_forecasts", "reach_history", "weather_grid", "packed_et", "drought_index",
+    "lakes", "farm_canal_flows", "operations_history", "lab_deliveries", "model_files",
 )
 
 
