@@ -79,11 +79,11 @@ def resample_dense(daily: DataFrame, keys: list[str], kind: str, label: str,
     )
 
 
-def horizon(runs: DataFrame, first: int, last: int, run_col: str = "run_date") -> DataFrame:
-    """Rows (run_date, date) for each run and day offsets ``first..last`` inclusive."""
+def horizon(runs: DataFrame, first: int, last: int, keys: list[str] | None = None) -> DataFrame:
+    """Rows (keys, run_date, date) for each row of ``runs`` and day offsets ``first..last`` inclusive."""
     return runs.select(
-        run_col,
-        F.explode(F.sequence(F.date_add(run_col, first), F.date_add(run_col, last))).alias("date"),
+        *(keys or []), "run_date",
+        F.explode(F.sequence(F.date_add("run_date", first), F.date_add("run_date", last))).alias("date"),
     )
 
 

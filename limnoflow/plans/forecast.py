@@ -18,6 +18,7 @@ from limnoflow.functions.dates import week_end_friday
 from limnoflow.functions.quality import finite_or_null
 from limnoflow.functions.units import ATMOSPHERIC_P_LOAD_MG, CFS_TO_CMD
 from limnoflow.operators.calendar import runs_array
+from limnoflow.operators.climatology import horizon_means
 from limnoflow.operators.ensemble import N_MEMBERS, STATISTICS, summarize_members
 from limnoflow.operators.gapfill import fill_by_position
 from limnoflow.operators.histogram import histogram_cdf, quantile_map
@@ -300,40 +301,66 @@ def forecast_chlorophyll(extended: DataFrame, areas: DataFrame) -> DataFrame:
 def climatology_forecast(daily: DataFrame, stations: DataFrame, runs: DataFrame,
                          first: int = 0, last: int = 15) -> DataFrame:
     """Historical mean of the same calendar day (dates before the run) over each run's horizon."""
-    h = runs.select("run_date", F.explode(_horizon_days(F.col("run_date"), first, last)).alias("date")).select(
-        "run_date", "date", F.month("date").alias("m"), F.dayofmonth("date").alias("d")
-    )
-    hist = daily.join(stations.select("station"), "station").select(
-        "station", F.col("date").alias("hdate"), F.month("date").alias("m"), F.dayofmonth("date").alias("d"), "value"
-    )
-    j = hist.join(h, ["m", "d"]).where(F.col("hdate") < F.col("run_date"))
-    return j.groupBy("station", "run_date", "date").agg(F.avg("value").alias("stage_ft"))
+    means = horizon_means(daily.join(stations.select("station"), "station"), ["station"], runs, first, last)
+    return means.where(F.col("mean").isNotNull()).withColumnRenamed("mean", "stage_ft")
 
 
 def flag_forecast(flags: DataFrame, runs: DataFrame, first: int = 1, last: int = 16) -> DataFrame:
     """Most frequent historical flag of the same calendar day (before the run); ties give false.
 
-    ``flags``: lake, date, flag.  Null when there is no such date.
+    ``flags``: lake, date, flag.  Null when there is no such date; lakes
+    without any flag have no rows.
     """
-    h = runs.select("run_date", F.explode(_horizon_days(F.col("run_date"), first, last)).alias("date")).select(
-        "run_date", "date", F.month("date").alias("m"), F.dayofmonth("date").alias("d")
-    )
-    hist = flags.where(F.col("flag").isNotNull()).select(
-        "lake", F.col("date").alias("hdate"), F.month("date").alias("m"), F.dayofmonth("date").alias("d"), "flag"
-    )
-    counts = hist.join(h, ["m", "d"]).where(F.col("hdate") < F.col("run_date")).groupBy(
-        "lake", "run_date", "date"
-    ).agg(
-        F.sum(F.col("flag").cast("int")).alias("n_true"),
-        F.sum((~F.col("flag")).cast("int")).alias("n_false"),
+    values = flags.select("lake", "date", F.col("flag").cast("double").alias("value"))
+    means = horizon_means(values, ["lake"], runs, first, last)
+    return means.select("lake", "run_date", "date", (F.col("mean") > 0.5).alias("flag"))
+
+
+def forecast_operations(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Forecast every operating input from its past (``sources.operations.parse_operations``), by kind.
+
+    daily: calendar-day means for days 0 to 16 of each run, where there are
+    any.  flag: the most frequent value of the calendar day for days 1 to 16, as
+    1 or 0 (a tie gives 0), null without one.  monthly: the means of each month
+    over all years, for series that have nothing in the run's year yet.
+    """
+    keys = ["lake", "series", "kind"]
+    daily = horizon_means(history.where("kind = 'daily'"), keys, runs, 0, 16).where(F.col("mean").isNotNull())
+    flags = horizon_means(history.where("kind = 'flag'"), keys, runs, 1, 16)
+    flags = flags.withColumn("mean", (F.col("mean") > 0.5).cast("double"))
+    months = history.where("kind = 'monthly'").groupBy(*keys, F.month("date").alias("month")).agg(
+        F.avg("value").alias("mean"), F.collect_set(F.year("date")).alias("years")
     )
-    lakes = flags.select("lake").distinct()
-    skel = with_runs(lakes, runs).select(
-        "lake", "run_date", F.explode(_horizon_days(F.col("run_date"), first, last)).alias("date")
+    years = F.array_distinct(F.flatten(F.collect_list("years").over(Window.partitionBy(*keys))))
+    due = with_runs(months.withColumn("years", years), runs).where(~F.array_contains("years", F.year("run_date")))
+    monthly = due.select(*keys, "run_date", F.make_date(F.year("run_date"), "month", F.lit(1)).alias("date"), "mean")
+    return daily.unionByName(flags).unionByName(monthly).withColumnRenamed("mean", "value")
+
+
+def verify_flows(corrected: DataFrame, raw: DataFrame, observed: DataFrame) -> DataFrame:
+    """Bias, mean absolute error and coverage of raw and corrected members, by reach and lead day.
+
+    ``corrected`` and ``raw``: member flows.  ``observed``: reach_id, date,
+    flow_cmd.  Both are judged on the runs, reaches and dates that have
+    corrected members and an observed flow.
+    """
+    case = ["run_date", "reach_id", "date"]
+    both = corrected.withColumn("flows", F.lit("corrected")).unionByName(raw.withColumn("flows", F.lit("raw")))
+    members = both.groupBy(*case).agg(*(
+        f(F.when(F.col("flows") == kind, F.col("flow_cmd"))).alias(f"{kind}_{name}")
+        for kind in ("raw", "corrected") for name, f in (("mean", F.avg), ("low", F.min), ("high", F.max))
+    )).where(F.col("corrected_mean").isNotNull())
+    cases = members.join(observed.select("reach_id", "date", F.col("flow_cmd").alias("observed")), ["reach_id", "date"])
+    kinds = F.array(*(
+        F.struct(F.lit(kind).alias("flows"), *(F.col(f"{kind}_{name}").alias(name) for name in ("mean", "low", "high")))
+        for kind in ("raw", "corrected")
+    ))
+    judged = cases.select(*case, "observed", F.inline(kinds)).where(F.col("mean").isNotNull())
+    error = F.col("mean") - F.col("observed")
+    return judged.groupBy("reach_id", "flows", F.datediff("date", "run_date").alias("lead_day")).agg(
+        F.count(F.lit(1)).alias("n_cases"), F.avg(error).alias("bias_cmd"), F.avg(F.abs(error)).alias("mae_cmd"),
+        F.avg(F.col("observed").between(F.col("low"), F.col("high")).cast("double")).alias("coverage"),
     )
-    j = skel.join(counts, ["lake", "run_date", "date"], "left")
-    return j.select("lake", "run_date", "date",
-                    F.when(F.col("n_true").isNotNull(), F.col("n_true") > F.col("n_false")).alias("flag"))
 
 
 def append_mean_year(table: DataFrame, keys: list[str], year: int) -> DataFrame:

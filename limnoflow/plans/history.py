@@ -546,6 +546,13 @@ def main_tributary_samplers(structures: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def first_main_sampler(structures: DataFrame) -> DataFrame:
+    """(lake, station): the sampler of each lake's main tributary structure, that of the smallest gauge name."""
+    return structures.where(_starts("structure", ("G65-",)) & F.col("sampler").isNotNull()).groupBy("lake").agg(
+        F.min_by("sampler", "station").alias("station")
+    )
+
+
 def chlorophyll_loads(balance: DataFrame, interp: DataFrame, structures: DataFrame) -> DataFrame:
     """Daily chlorophyll load: total lake inflow times the main tributary's preferred chlorophyll."""
     main = main_tributary_samplers(structures)
