@@ -10,6 +10,7 @@ CFS_TO_CMD = 0.0283168466 * 86400
 CMD_TO_CFS_RELEASE = 35.3147 / 86400
 # acre-feet -> cubic metres
 ACFT_TO_M3 = 1233.48
+ACFT_TO_CF = 43560
 # cfs held for one day -> acre-feet
 CFS_DAY_TO_ACFT = 1.9835
 # acre-feet -> cubic feet

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from limnoflow.functions.dates import week_end_friday
 from limnoflow.functions.quality import finite_or_null
-from limnoflow.functions.units import ATMOSPHERIC_P_LOAD_MG, CFS_TO_CMD
+from limnoflow.functions.units import ACFT_TO_CF, ACFT_TO_M3, ATMOSPHERIC_P_LOAD_MG, CFS_TO_CMD
 from limnoflow.operators.calendar import runs_array
 from limnoflow.operators.climatology import horizon_means
 from limnoflow.operators.ensemble import N_MEMBERS, STATISTICS, summarize_members
@@ -58,7 +58,7 @@ def monthly_cdfs(values: DataFrame, key: str, time: str, value: str, only: DataF
     v = values.select(F.col(key), F.month(time).alias("month"), F.col(value).alias("v"))
     if only is not None:
         v = v.join(only.select(key, "month").distinct(), [key, "month"], "left_semi")
-    return histogram_cdf(v, [key, "month"], "v")
+    return histogram_cdf(v, [key, "month"], "v", all_bins=False)
 
 
 def bias_correct_history(history: DataFrame, observed: DataFrame, structures: DataFrame) -> DataFrame:
@@ -435,14 +435,14 @@ def forecast_tributary_conditions(balance: DataFrame, members: DataFrame, struct
     """Weekly forecast tributary inputs per lake, run and member over the horizon.
 
     net rain = weekly lake rain minus weekly lake ET (inches); net inflow = mean
-    forecast net flow in cfs; main tributary = mean flow (cfs) of the reach of
+    forecast net flow in cubic feet a day; main tributary = mean flow (cfs) of the reach of
     the G65 structure; pi = the extended weekly drought index of the run.
     ``lake_weather``: lake, run_date, date, rain_in, et_in (daily lake means).
     """
     in_h = F.col("date").between(F.date_add("run_date", first), F.date_add("run_date", last))
     week = week_end_friday("date").alias("week_end")
     inflow = balance.where(in_h).groupBy("lake", "run_date", "member", week).agg(
-        F.avg(F.col("netflow_cmd") / CFS_TO_CMD).alias("net_inflow_cfs")
+        F.avg(F.col("netflow_cmd") / ACFT_TO_M3 * ACFT_TO_CF).alias("net_inflow_cfd")
     )
     main_reach = structures.where(_starts("structure", ("G65-",)) & F.col("reach_id").isNotNull()).select(
         "lake", "reach_id"
@@ -457,5 +457,5 @@ def forecast_tributary_conditions(balance: DataFrame, members: DataFrame, struct
         inflow.join(main, ["lake", "run_date", "member", "week_end"], "full")
         .join(rain, ["lake", "run_date", "week_end"], "left")
         .join(pi_weekly, ["run_date", "week_end"], "left")
-        .select("lake", "run_date", "member", "week_end", "net_rain_in", "net_inflow_cfs", "main_cfs", "pi")
+        .select("lake", "run_date", "member", "week_end", "net_rain_in", "net_inflow_cfd", "main_cfs", "pi")
     )

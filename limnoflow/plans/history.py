@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from limnoflow.functions import physics
 from limnoflow.functions.dates import month_end, to_date_lit, week_end_friday
+from limnoflow.functions.quality import masked_value
 from limnoflow.functions.units import (
     ACFT_TO_M3, AIR_TO_WATER, ATMOSPHERIC_P_LOAD_MG, CFS_DAY_TO_ACFT, CFS_TO_CMD,
     CMD_TO_CFS_RELEASE, FT_TO_M, MGL_TO_MGM3, MPH_TO_MS, TEST_CHLA_CORRECTED, TEST_CHLA_LC,
@@ -129,6 +130,25 @@ def nitrate_loads(daily, structures, interp, start=STUDY_START, end=STUDY_END):
     return external_loads(daily, structures, interp, 18, exclude_prefixes=("G135-",), start=start, end=end)
 
 
+def sampled_loads(daily: DataFrame, structures: DataFrame, samples: DataFrame, tests: dict[int, str],
+                  start=STUDY_START, end=STUDY_END) -> DataFrame:
+    """(nutrient, station, flow, load): inflow (m3/day) and load (mg/day) of every structure on its sampler's sample days.
+
+    ``tests`` names the nutrient of each test number.  Days count where the
+    sample is above 0 and the inflow above 1 m3/day.
+    """
+    s = structures.where(F.col("sampler").isNotNull()).select("station", "role", "sampler")
+    in_span = F.col("date").between(to_date_lit(start), to_date_lit(end))
+    flow = s.join(_flow(daily).where(in_span), "station").select(
+        "station", "sampler", "date", (_inflow_cfs(F.col("role"), F.col("d")) * CFS_TO_CMD).alias("flow")
+    ).where("flow > 1")
+    nutrient = F.create_map(*(F.lit(x) for pair in tests.items() for x in pair))[F.col("test_number")]
+    values = samples.where(F.col("test_number").isin(*tests) & (F.col("value") > 0)).select(
+        F.col("station").alias("sampler"), "date", nutrient.alias("nutrient"), "value"
+    )
+    return flow.join(values, ["sampler", "date"]).select("nutrient", "station", "flow", (F.col("flow") * F.col("value") * 1000).alias("load"))
+
+
 def structure_total_flow(daily: DataFrame, structures: DataFrame) -> DataFrame:
     """Total daily flow of each structure over its gauges that reported (m3/day)."""
     j = structures.select("lake", "structure", "station").join(_flow(daily), "station")
@@ -236,21 +256,27 @@ def basin_runoff(daily, structures, start=STUDY_START, end=STUDY_END) -> DataFra
     return agg.select("lake", "date", (F.col("a") + F.col("b")).alias("basin_cfs"))
 
 
-FARM_STRUCTURES = {"s2_pump_cfs": ("G2-",), "s3_pump_cfs": ("G3-",), "s352_outflow_cfs": ("G352-",)}
+FARM_STRUCTURES = {"pump2_cfs": ("G2-",), "pump3_cfs": ("G3-",), "release_cfs": ("G352-",)}
 
 
-def farm_runoff_inputs(daily, structures, start=STUDY_START, end=STUDY_END) -> DataFrame:
-    """Daily flows (cfs) of the farm-area pumps and the canal release structure, side by side.
+def farm_runoff_inputs(daily, structures, canal_flows: DataFrame, start=STUDY_START, end=STUDY_END) -> DataFrame:
+    """Daily flows (cfs) of the farm area, side by side: its two canals, its pumps and the release structure.
 
-    Pumps give their flow (0 where missing); the release structure its outflow
-    ``max(q, 0)``.  One row per lake and day of the span.
+    ``south_cfs`` and ``central_cfs`` are the canals' signed flows, null where
+    not measured.  Pumps give their flow (0 where missing); the release
+    structure its outflow ``max(q, 0)``.  One row per lake and day of the span.
     """
-    col = _group_col(FARM_STRUCTURES)
-    s = structures.withColumn("slot", col).where(F.col("slot").isNotNull())
+    s = structures.withColumn("slot", _group_col(FARM_STRUCTURES)).where(F.col("slot").isNotNull())
     p = structure_flow_panel(daily, s, start, end)
-    flow = F.when(F.col("slot") == "s352_outflow_cfs", F.greatest("q", F.lit(0.0))).otherwise(F.col("q"))
-    return p.groupBy("lake", "date").agg(
-        *[F.sum(F.when(F.col("slot") == name, flow)).alias(name) for name in FARM_STRUCTURES]
+    flow = F.when(F.col("slot") == "release_cfs", F.greatest("q", F.lit(0.0))).otherwise(F.col("q"))
+    own = p.select("lake", "date", "slot", flow.alias("flow"))
+    canals = canal_flows.where(F.col("flow_date").between(to_date_lit(start), to_date_lit(end))).select(
+        "lake", F.col("flow_date").alias("date"), F.concat("canal", F.lit("_cfs")).alias("slot"),
+        masked_value("flow_cfs").alias("flow"),
+    )
+    slots = ["south_cfs", "central_cfs", "release_cfs", "pump2_cfs", "pump3_cfs"]
+    return own.unionByName(canals).groupBy("lake", "date").agg(
+        *[F.sum(F.when(F.col("slot") == name, F.col("flow"))).alias(name) for name in slots]
     )
 
 

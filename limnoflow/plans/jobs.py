@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid as _uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +36,35 @@ from limnoflow.sources.tables import Tables
 
 # ------------------------------------------------------------------ shared inputs
 
+#: Stored station-days and interpolated laboratory series by the folder they were made from.
+_STORED: ContextVar[dict[str, tuple[DataFrame, DataFrame]]] = ContextVar("stored_inputs", default={})
+
+
+@contextmanager
+def reading_stored(root: str, days: DataFrame, lab: DataFrame) -> Iterator[None]:
+    """Products of ``root`` made in this block read ``days`` and ``lab`` instead of cleaning the extracts again.
+
+    ``days`` are the pooled station-days, stored by parameter, and ``lab`` the
+    interpolated laboratory series (``plans.prepare.store_inputs``).
+    """
+    token = _STORED.set({**_STORED.get(), root: (days, lab)})
+    try:
+        yield
+    finally:
+        _STORED.reset(token)
+
+
 def daily_values(t: Tables, parameters: list[str] | None = None) -> DataFrame:
     """D(station, parameter, date, value) for the given parameter codes."""
+    if parameters and t.root in _STORED.get():
+        return counted_values(station_days(t, parameters))
     return R.station_daily_values(t.gauge_readings, t.series_catalog, parameters)
 
 
 def station_days(t: Tables, parameters: list[str]) -> DataFrame:
     """Pooled station-days including those without a counted reading (``n_rows``)."""
+    if t.root in _STORED.get():
+        return _STORED.get()[t.root][0].where(F.col("parameter").isin(*parameters))
     latest = R.latest_readings(R.readings_for(t.gauge_readings, parameters), t.series_catalog)
     return R.station_daily(latest.where(F.col("parameter").isin(*parameters)))
 
@@ -59,6 +84,9 @@ def lab_daily(t: Tables, tests: tuple[int, ...] | None = None) -> DataFrame:
 
 def interpolated(t: Tables, tests: tuple[int, ...] | None = None) -> DataFrame:
     """I(station, test_number, date, value, is_observed) for the given tests."""
+    if t.root in _STORED.get():
+        lab = _STORED.get()[t.root][1]
+        return lab if tests is None else lab.where(F.col("test_number").isin(*tests))
     return S.interpolate_daily(lab_daily(t, tests))
 
 
@@ -165,7 +193,7 @@ def basin_runoff_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def farm_runoff_inputs(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return H.farm_runoff_inputs(daily_values(t, ["FLOW"]), t.structures)
+    return H.farm_runoff_inputs(daily_values(t, ["FLOW"]), t.structures, t.farm_canal_flows)
 
 
 def phosphorus_loads(spark: SparkSession, root: str) -> DataFrame:
@@ -587,7 +615,7 @@ def forecast_daily_rain(spark: SparkSession, root: str) -> DataFrame:
 
 def point_weather_forecast(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return W.point_weather_forecast(t.station_sites, coords(t.station_sites), t.weather_grid, t.packed_et)
+    return W.point_weather_forecast(t.station_sites, t.lakes, t.weather_grid, t.packed_et)
 
 
 def station_weather_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -600,22 +628,3 @@ def forecast_lake_forcing(spark: SparkSession, root: str) -> DataFrame:
     storage = H.lake_storage(daily_values(t, ["STG"]), t.station_sites, t.rating_curves)
     area = P.lake_area_as_of(storage, runs(t))
     return W.forecast_lake_forcing(t.station_sites, coords(t.station_sites), t.weather_grid, t.packed_et, area)
-
-
-# ------------------------------------------------------------------ export
-
-def export_model_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Write the daily lake water budget as the model's wide CSV and read it back.
-
-    One folder per lake, rows ordered by date, ``NA`` for missing values.
-    """
-    from limnoflow.sources.sinks import export_model_csv as write_csv
-
-    t = Tables(spark, root)
-    bal = H.water_balance(daily_values(t, ["FLOW"]), t.structures)
-    wide = bal.select("lake", "date", "inflow_cmd", "outflow_cmd", "netflow_acft")
-    path = scratch_path(spark, "export")
-    write_csv(wide, path, partition_by=["lake"], null_token="NA")
-    return spark.read.option("header", True).option("nullValue", "NA").schema(
-        "date date, inflow_cmd double, outflow_cmd double, netflow_acft double, lake string"
-    ).csv(path)

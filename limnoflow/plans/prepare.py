@@ -19,6 +19,7 @@ from limnoflow.operators import readings as R
 from limnoflow.operators import samples as S
 from limnoflow.operators.calendar import STUDY_END, STUDY_START, dense_days
 from limnoflow.operators.climatology import horizon_means
+from limnoflow.operators.rating import fit_ratings
 from limnoflow.plans import forecast as P
 from limnoflow.plans import history as H
 from limnoflow.plans import jobs
@@ -147,6 +148,13 @@ def basin_runoff_inputs(spark: SparkSession, root: str) -> DataFrame:
     return side_by_side(basin, key, [canals.select(*key, _one("canal", "west", "cf", "west_cf"), _one("canal", "east", "cf", "east_cf"))])
 
 
+def fit_nutrient_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Phosphorus and nitrogen ratings of every sampled structure, fitted to its own flows and samples."""
+    t = Tables(spark, root)
+    pairs = H.sampled_loads(jobs.daily_values(t, ["FLOW"]), t.structures, jobs.lab_daily(t, (25, 18)), {25: "P", 18: "N"})
+    return fit_ratings(pairs, ["nutrient", "station"])
+
+
 def reconcile_readings(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Repair the store of the refresh stream below ``base`` with late and revised readings; returns this run's changes.
 

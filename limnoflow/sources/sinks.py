@@ -43,13 +43,14 @@ def to_wide(long: DataFrame, keys: list[str], label: str, value: str, labels: li
 
 
 def export_model_csv(wide: DataFrame, path: str, order_by: str = "date", partition_by: list[str] | None = None,
-                     null_token: str = "NA", row_number: bool = False) -> None:
+                     null_token: str = "NA", row_number: bool = False, one_file: bool = False) -> None:
     """Write a wide, date-ordered CSV with a header and the model's null token.
 
     Rows are range-partitioned on ``order_by`` and sorted within partitions,
     so the part files read in order give a date-ordered table without
     funnelling it through one task.  ``row_number`` adds a leading 1-based
-    row number per ``partition_by`` group.
+    row number per ``partition_by`` group.  ``one_file`` writes a single file
+    per group, for groups that the calendar bounds.
     """
     df = wide
     if row_number:
@@ -57,7 +58,9 @@ def export_model_csv(wide: DataFrame, path: str, order_by: str = "date", partiti
 
         w = Window.partitionBy(*(partition_by or [])).orderBy(order_by)
         df = df.select(F.row_number().over(w).alias("row"), *wide.columns)
-    if partition_by:
+    if one_file:
+        df = df.repartition(*partition_by).sortWithinPartitions(*partition_by, order_by)
+    elif partition_by:
         df = df.repartitionByRange(*partition_by, order_by).sortWithinPartitions(*partition_by, order_by)
     else:
         df = df.repartitionByRange(order_by).sortWithinPartitions(order_by)

@@ -13,6 +13,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
+from limnoflow.operators.histogram import histogram_cdf, quantile_map
 from limnoflow.plans import jobs
 from tests.conftest import data_dir
 
@@ -111,3 +114,21 @@ def test_bias_correct_history_matches_brute_force(spark, sf):
             n_mapped += 1
             assert r.corrected == pytest.approx(corrected, rel=1e-9, abs=1e-9)
     assert n_mapped > 0
+
+
+def test_short_curves_map_like_full_ones(spark):
+    """Large flows that lie close together: the curves stay short and give the same values."""
+    draw = np.random.default_rng(4)
+    rows = [(k, float(v)) for k, base in ((1, 10_000), (2, 0), (3, 37)) for v in base + draw.random(200)]
+    values = spark.createDataFrame(rows, "k int, v double")
+    targets = values.select("k", (F.col("v") * 1.5 + 3).alias("v"))
+    queries = values.unionByName(spark.createDataFrame([(1, 5.0), (1, 9_999.7), (1, 10_002.0), (2, -1.0), (3, 40.0)], "k int, v double"))
+    maps = {}
+    for full in (True, False):
+        curves = [histogram_cdf(t, ["k"], "v", full).select("k", "bin", "edge", "prob") for t in (values, targets)]
+        for beyond in (True, False):
+            mapped = quantile_map(queries, ["k"], "v", *curves, "m", extrapolate=beyond, clip_probability=beyond)
+            maps[full, beyond] = np.array(sorted(map(tuple, mapped.select("k", "v", F.coalesce("m", F.lit(-99.0))).collect())))
+    assert curves[0].groupBy("k").count().agg(F.max("count")).first()[0] < 20
+    for beyond in (True, False):
+        assert maps[True, beyond] == pytest.approx(maps[False, beyond])

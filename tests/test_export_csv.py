@@ -4,23 +4,29 @@ import glob
 import os
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
-from limnoflow.plans import jobs
+from limnoflow.plans import export, jobs
 from limnoflow.sources.sinks import export_model_csv
+from limnoflow.sources.tables import read_table
+from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 COLS = ["lake", "date", "inflow_cmd", "outflow_cmd", "netflow_acft"]
 
 
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_export_round_trip(spark, sf):
-    root = data_dir(sf)
-    exported = jobs.export_model_csv(spark, root).select(*COLS).toPandas().sort_values(["lake", "date"])
-    source = jobs.water_balance(spark, root).select(*COLS).toPandas().sort_values(["lake", "date"])
-    assert len(source) > 0
-    pd.testing.assert_frame_equal(exported.reset_index(drop=True), source.reset_index(drop=True))
+def test_every_model_file_is_written_with_its_headers(spark, tmp_path):
+    root, out = data_dir("sf0.001"), str(tmp_path / "files")
+    exported = export.export_model_csv(spark, root, out)
+    files = read_table(spark, root, "model_files").orderBy("file", "position").toPandas()
+    for name, columns in files.groupby("file"):
+        part = next(p for p in glob.glob(f"{out}/{name}/**/part-*.csv", recursive=True) if os.path.getsize(p))
+        assert list(pd.read_csv(part, nrows=1).columns) == ["date", *columns["header"]]
+    flows = exported.where("file = 'flows.csv'").groupBy("lake", "date").pivot("header").agg(F.first("value"))
+    flows = flows.select("lake", "date", "Inflow_m3d", "Outflow_m3d", "Netflow_acft").toDF(*COLS)
+    assert_same_rows(flows.toPandas(), jobs.water_balance(spark, root).select(*COLS).toPandas())
+    pumps = exported.where("file = 'farm_runoff.csv' and header = 'Pump 2'").select("lake", "date", "value")
+    assert_same_rows(pumps.toPandas(), jobs.farm_runoff_inputs(spark, root).select("lake", "date", F.col("pump2_cfs").alias("value")).toPandas())
 
 
 def test_part_files_in_name_order_are_date_ordered(spark, tmp_path):

@@ -1,10 +1,12 @@
 """Boundary cases with hand-computed expectations, on small rows built here."""
 
+import math
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
+from limnoflow.operators.grid import nearest_cells
 from limnoflow.functions import physics
 from limnoflow.functions.dates import leap_slot, parse_lab_timestamp, week_end_friday
 from limnoflow.functions.quality import is_counted, parse_plain_decimal
@@ -189,3 +191,17 @@ def test_ensemble_summary_statistics(spark):
     assert r.std == pytest.approx(1.290994, rel=1e-6)
     single = summarize_members(df.limit(1), ["k"]).first()
     assert single.std is None
+
+
+def test_points_far_from_every_cell_find_the_nearest_one(spark):
+    cells = [(1, 26.0 + 0.25 * i, -81.0 + 0.25 * j) for i in range(5) for j in range(5)]
+    points = {"inside": (26.4, -80.6), "coast": (25.1, -82.9), "far": (40.0, -75.0), "antipode": (-27.0, 99.0)}
+    places = spark.createDataFrame([(k, 1, *p) for k, p in points.items()], "site string, run int, lat double, lon double")
+    found = nearest_cells(places, spark.createDataFrame(cells, "run int, lat double, lon double"), ["site"], ["run"])
+
+    def distance(a, b):
+        (la, lo), (lb, lp) = (map(math.radians, p) for p in (a, b))
+        return math.acos(min(1, math.sin(la) * math.sin(lb) + math.cos(la) * math.cos(lb) * math.cos(lo - lp)))
+
+    best = {k: min((distance(p, c[1:]), *c[1:]) for c in cells)[1:] for k, p in points.items()}
+    assert {r["site"]: (r["lat"], r["lon"]) for r in found.collect()} == best
