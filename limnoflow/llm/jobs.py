@@ -27,7 +27,7 @@ from limnoflow.sources.tables import read_table
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts of the base rules and the line model's verdict for every document."""
-    docs = read_table(spark, root, "documents")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
     model = line_quality.train_line_model(docs, read_table(spark, root, "labels"))
     return line_quality.quality_rules(docs, model).select("doc_id", "quality.*")
 

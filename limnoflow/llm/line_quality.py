@@ -21,6 +21,8 @@ SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(65, 91))
 DIGITS = b"0123456789"
 N_FEATURES = 10
+#: Lines that training looks at together.
+RUN = 32
 RESULT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, n_lines long, content_share double"
@@ -55,7 +57,7 @@ def line_features(lines: list[bytes]) -> tuple[list[list[float]], list[int]]:
     return rows, sizes
 
 
-def fit_lines(documents: list[np.ndarray], boilerplate: np.ndarray, steps: int = 80, run: int = 32) -> LineModel:
+def fit_lines(documents: list[np.ndarray], boilerplate: np.ndarray, steps: int = 80, run: int = RUN) -> LineModel:
     """Maximum-likelihood weights of the chain; every line carries its document's label.
 
     Long documents are cut into runs of ``run`` lines.  The gradient is the
@@ -151,11 +153,22 @@ def measure(text: str, model: LineModel, changes: list[list[float]], min_share:
     return n, chars, symbols, copies, repeats, failed, not failed and share >= min_share, len(rows), share
 
 
-def train_line_model(docs: DataFrame, labels: DataFrame, per_class: int = 1_500) -> LineModel:
+def spread_runs(rows: list[list[float]], limit: int, run: int = RUN) -> list[list[float]]:
+    """All lines, or ``limit`` runs of ``run`` lines spread evenly from the first to the last."""
+    if len(rows) <= limit * run:
+        return rows
+    last = -(-len(rows) // run) - 1
+    starts = [k * last // (limit - 1) * run for k in range(limit)]
+    return [row for at in starts for row in rows[at : at + run]]
+
+
+def train_line_model(docs: DataFrame, labels: DataFrame, per_class: int = 1_500, runs: int = 10) -> LineModel:
     """Fit the chain on at most ``per_class`` good and as many bad labelled documents.
 
     The sample is the labels with the smallest hash of doc_id, so it does not
-    change between runs.  Only line features come to the driver.
+    change between runs.  Of a document with more than ``runs`` runs of RUN
+    lines, that many are learned from, spread over all of it (at least 2).
+    Only line features come to the driver.
     """
     picked = None
     for quality in (0, 1):
@@ -168,7 +181,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, per_class: int = 1_500)
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        rows = (line_features(raw.split(b"\n"))[0][:320] for part in slices(texts) for raw in part.cast(pa.binary()).to_pylist())
+        rows = (spread_runs(line_features(raw.split(b"\n"))[0], runs) for part in slices(texts) for raw in part.cast(pa.binary()).to_pylist())
         return pa.array([[v for row in r for v in row] for r in rows], pa.list_(pa.float64()))
 
     sample = (

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from limnoflow.llm.balanced_shards import balanced_shards
 from limnoflow.llm.domain_scores import score_documents
-from limnoflow.llm.line_quality import LineModel, decode_lines, quality_rules, train_line_model
+from limnoflow.llm.jobs import document_quality
+from limnoflow.llm.line_quality import LineModel, decode_lines, quality_rules, spread_runs, train_line_model
 from limnoflow.llm.vector_search import nearest_vectors
 from tests.conftest import data_dir
 from tests.llm.rows import no_documents, odd_documents, words
@@ -34,6 +35,19 @@ def base_counts(text):
     return size, sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), copies, len(many), size < 10 or 100 * len(many) > 20 * size
 
 
+def test_training_runs_spread_over_long_documents():
+    rows = [[float(k)] for k in range(1000)]
+    assert spread_runs(rows[:320], 10) == rows[:320]
+    found = [int(r[0]) for r in spread_runs(rows, 10)]
+    assert found[:32] == list(range(32)) and found[-8:] == list(range(992, 1000)) and len(set(found)) == len(found) == 9 * 32 + 8
+
+
+def test_extra_columns_with_clashing_names(spark, tmp_path):
+    odd_documents(spark, ["a b c"]).withColumn("quality", F.lit("x")).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert "n_words" in document_quality(spark, str(tmp_path)).where("kept = false").columns
+
+
 def test_base_rules_equal_a_plain_count(spark):
     docs = odd_documents(spark, ["a b c d e f " * 4, "x y\nx y\n\n\nx y\r", "\x85 \x1c \xa0#", words(40, 3), *(r["text"] for r in table(spark, "documents", "sf0.001").collect())])
     for r in quality_rules(docs, LineModel()).collect():
