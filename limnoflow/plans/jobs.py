@@ -619,8 +619,11 @@ def point_weather_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_weather_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily forecasts per weather station and lake; ``et_hours`` holds the hourly ET of each day."""
     t = Tables(spark, root)
-    return W.station_weather_forecast(t.station_sites, coords(t.station_sites), t.weather_grid, t.packed_et)
+    days = W.station_weather_forecast(t.station_sites, coords(t.station_sites), t.weather_grid, t.packed_et)
+    hours = W.hourly_et(t.station_sites, t.weather_grid, t.packed_et)
+    return days.join(hours, ["station", "lake", "run_date", "date"], "left")
 
 
 def forecast_lake_forcing(spark: SparkSession, root: str) -> DataFrame:
