@@ -2,7 +2,8 @@
 
 Pieces of similar length share a matrix of token ids.  Each round, every row
 merges its leftmost pair of lowest rank; the columns behind it move up, and
-rows without a pair left leave the matrix.
+rows without a pair left leave the matrix.  Very long pieces are rows of their
+own and merge many equal pairs in a round, with the same result.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ NONE = np.iinfo(np.int32).max
 PAD = 0xFFFFFFFF
 #: Cells of one matrix; bounds a worker's memory.
 MATRIX_CELLS = 2_000_000
-
+#: Bytes from which a piece is merged on its own.
+LONG_PIECE = 512
 
 #: Pieces whose ids a worker remembers.
 KNOWN_PIECES = 500_000
@@ -91,7 +93,12 @@ class ByteBpe:
         order = np.argsort(sizes, kind="stable")
         sizes, ids, counts, start = sizes[order], [], [], 0
         while start < len(order):
-            widest = sizes[start] * 5 // 4 + 1
+            if sizes[start] >= LONG_PIECE:
+                ids.append(self.merge_long(pieces[order[start]]))
+                counts.append([len(ids[-1])])
+                start += 1
+                continue
+            widest = min(sizes[start] * 5 // 4 + 1, LONG_PIECE - 1)
             stop = min(np.searchsorted(sizes, widest, side="right"), start + max(1, MATRIX_CELLS // widest))
             flat, per_row = self._merge([pieces[k] for k in order[start:stop]], sizes[start:stop])
             ids.append(flat)
@@ -136,6 +143,37 @@ class ByteBpe:
             ranks[here[left], at[left] - 1] = self.pairs.ranks(ids[here[left], at[left] - 1], ids[here[left], at[left]])
         return merged[merged != PAD], counts
 
+    def merge_long(self, piece: bytes) -> np.ndarray:
+        """Ids of one piece, merging all places of its lowest pair in a round.
+
+        Merged one by one from the left, these places would come next to each
+        other too, until a merge makes a pair of still lower rank.  So the
+        round ends with the first such merge.
+        """
+        ids = self.single[np.frombuffer(piece, np.uint8)]
+        ranks = self.pairs.ranks(ids[:-1], ids[1:])
+        while len(ranks) and (best := ranks.min()) != NONE:
+            at = np.flatnonzero(ranks == best)
+            # of places that overlap, every other one from the left
+            number = np.arange(len(at))
+            at = at[(number - np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, number, 0))) % 2 == 0]
+            merged = np.full(len(at), best, np.uint32)
+            # the neighbours that each merge finds: on its left the places before it are merged, on its right none is
+            before = np.where(np.diff(at, prepend=-3) == 2, merged, ids[at - 1])
+            lower = self.pairs.ranks(before, merged) < best
+            lower[0] &= at[0] > 0
+            behind = at + 2 < len(ids)
+            lower[behind] |= self.pairs.ranks(merged[behind], ids[at[behind] + 2]) < best
+            if lower.any():
+                at = at[: lower.argmax() + 1]
+            ids[at] = best
+            ids, ranks = np.delete(ids, at + 1), np.delete(ranks, at)
+            at -= np.arange(len(at))
+            changed = np.concatenate([at, at - 1])
+            changed = changed[(changed >= 0) & (changed < len(ranks))]
+            ranks[changed] = self.pairs.ranks(ids[changed], ids[changed + 1])
+        return ids
+
     def units(self, units: list[str]) -> list[bytes]:
         """Ids of each unit as little-endian unsigned 32-bit numbers."""
         find, known = self.pattern.findall, self.known
@@ -178,7 +216,8 @@ def digest_round_trip(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_P
     """Encode every text, decode its ids, and return digests of both instead of the ids themselves.
 
     Ids and bytes of a text stay inside the task; the result is one short row
-    per document.
+    per document, repeated rows included.  A null text is an empty one: it has
+    no ids, and both digests are those of no bytes.
     """
     fields = [("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]
 

@@ -9,7 +9,7 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from limnoflow.llm.byte_bpe import digest_round_trip, encode_texts
+from limnoflow.llm.byte_bpe import LONG_PIECE, ByteBpe, digest_round_trip, encode_texts
 from limnoflow.llm.sequence_packing import pack_documents, pack_lengths
 from limnoflow.llm.token_archive import archive_report, compress
 from limnoflow.llm.token_counts import count_tokens
@@ -52,6 +52,18 @@ def test_byte_tokens_equal_the_library(docs):
     assert [len(r["ids"]) for r in encode_texts(docs, ranks).collect()] == [r[1] for r in want]
 
 
+def test_long_words_equal_the_library():
+    ranks, draw = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")), random.Random(6)
+    own, bpe = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), ByteBpe(ranks)
+    letters = ["a", "ab", "aehinst", "etaoinETAOIN", "abcdefghijklmnopqrstuvwxyz", "éüaß", "漢字文"]
+    long = ["".join(draw.choices(some, k=n)) for some in letters for n in (LONG_PIECE - 1, LONG_PIECE, LONG_PIECE + 1, 40_000)]
+    assert bpe.pieces([w.encode() for w in long]) == [np.array(own.encode_ordinary(w), "<u4").tobytes() for w in long]
+    # merging equal pairs at once holds for words of any length
+    short = {"".join(draw.choices(draw.choice(letters), k=draw.randint(1, 30))) for _ in range(3000)}
+    short = [w for w in short if w.encode() not in ranks]
+    assert [bpe.merge_long(w.encode()).tolist() for w in short] == [own.encode_ordinary(w) for w in short]
+
+
 def test_packing_places_every_id_once(docs):
     tokenizer = library("byte_bpe_50k.json")
     want = sorted(((d is not None, d), [*tokenizer.encode(t, add_special_tokens=False).ids, 0]) for d, t in texts_of(docs) if d != 0)
