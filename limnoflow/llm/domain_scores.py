@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnoflow.llm.texts import slices, whole_text
@@ -23,7 +23,9 @@ COUNTED_BYTES = 16_000_000
 #: Share of the shorter n-gram in a chance, and how many equally likely words stand below the counted ones.  Both are the
 #: same for corpora of any size, so words that neither model knows don't speak for the smaller one.
 SHARE, VOCABULARY = 0.3, 1 << 20
-COUNTS_SCHEMA = "slice long, place int, gram long, target long, other long, docs binary"
+#: Text whose n-grams one group adds up.  The n-grams are dealt to as many groups as the corpus needs.
+ADDED_BYTES = 4_000_000
+COUNTS_SCHEMA = "slice long, share long, n int, grams binary, target binary, other binary, docs binary"
 
 
 def pack(docs: pa.RecordBatch) -> bytes:
@@ -34,6 +36,16 @@ def pack(docs: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def pack_numbers(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte place by byte place."""
+    return pa.compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T), codec="zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes, n: int) -> np.ndarray:
+    raw = np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(8, n).T).view("<u8").ravel()
+
+
 def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A 64-bit hash of each distinct word, the word at each place as its number from 1, and the number of words of each text.
 
@@ -58,10 +70,18 @@ def bigrams(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs, at, before
 
 
-def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of texts, how often the target's texts and the others hold each word and pair, and one row with the texts' words.
+def gram_hashes(hashes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """64 bits for the start of a text, every word, every pair, and all words together, in this order."""
+    named = np.concatenate([np.array([1], np.uint64), hashes])
+    both = named[pairs >> 32] * np.uint64(0x9E3779B97F4A7C15) + named[pairs & 0xFFFFFFFF]
+    return np.concatenate([named, both, np.array([2], np.uint64)])
 
-    The first n-gram counts texts, the last one all words.
+
+def count_slices(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.RecordBatch]:
+    """How often the target's texts and the others of each slice hold each word and pair, and one row with the texts' words.
+
+    The n-grams of a slice are ordered by hash and cut into one row for each
+    of the ``shares`` equal ranges of hashes.
     """
     name = TaskContext.get().partitionId() << 32
     for batch in batches:
@@ -76,23 +96,39 @@ def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 n = np.bincount(codes[own], minlength=len(hashes) + 1)
                 n[0] = (of_texts & (sizes > 0)).sum()
                 sides.append(np.concatenate([n, np.bincount(at[own], minlength=len(pairs)), [own.sum()]]))
-            named = np.concatenate([np.array([1], np.uint64), hashes])
-            both = named[pairs >> 32] * np.uint64(0x9E3779B97F4A7C15) + named[pairs & 0xFFFFFFFF]
-            grams = np.concatenate([named, both, np.array([2], np.uint64)]).view(np.int64)
             words = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(codes, pa.int32()))
             docs = pack(pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), wanted, words], ["doc_id", "wanted", "words"]))
-            # the row with the texts has a place of its own, so that these rows spread over the tasks
-            columns = [
-                np.full(len(grams) + 1, name), np.arange(-1, len(grams), dtype=np.int32), np.concatenate([[name * 31 + 7], grams]),
-                *(np.concatenate([[0], n]) for n in sides),
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, columns), pa.concat_arrays([pa.array([docs], pa.binary()), pa.nulls(len(grams), pa.binary())])],
-                ["slice", "place", "gram", "target", "other", "docs"],
-            )
+            grams = gram_hashes(hashes, pairs)
+            order = np.argsort(grams)
+            grams, (target, other) = grams[order], (n[order] for n in sides)
+            dealt, starts = np.unique((grams >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32), return_index=True)
+            # the row with the texts is a group of its own
+            rows = [(name, -1 - name, len(hashes), pack_numbers(hashes), None, None, docs)]
+            for share, a, b in zip(dealt.tolist(), starts, [*starts[1:], len(grams)], strict=True):
+                steps = np.diff(grams[a:b], prepend=np.uint64(0))
+                rows.append((name, share, b - a, pack_numbers(steps), pack_numbers(target[a:b]), pack_numbers(other[a:b]), None))
+            kinds = [pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * 4]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["slice", "share", "n", "grams", "target", "other", "docs"])
             first, name = first + len(texts), name + 1
 
 
+def add_up(table: pa.Table) -> pa.Table:
+    """Replace the counts of each slice by those of the whole corpus, for one range of hashes."""
+    if table["docs"][0].is_valid:
+        return table
+    sizes = table["n"].to_numpy()
+    unpack = lambda name: [unpack_numbers(x.as_py(), n) for x, n in zip(table[name], sizes, strict=True)]
+    _, at = np.unique(np.concatenate([np.cumsum(steps) for steps in unpack("grams")]), return_inverse=True)
+    ends, totals = np.cumsum(sizes)[:-1], {}
+    for name in ("target", "other"):
+        summed = np.zeros(at.max() + 1, np.uint64)
+        np.add.at(summed, at, np.concatenate(unpack(name)))
+        totals[name] = pa.array(map(pack_numbers, np.split(summed[at], ends)), pa.binary())
+    none = pa.nulls(len(table), pa.binary())
+    return pa.table({"slice": table["slice"], "share": table["share"], "n": table["n"], "grams": none, **totals, "docs": none})
+
+
 def own_counts(owner: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """How often the text of each place holds the code that stands there."""
     _, at, n = np.unique(owner << 32 | codes, return_inverse=True, return_counts=True)
@@ -104,21 +140,22 @@ def score_slice(table: pa.Table) -> pa.Table:
 
     A text is left out of the model that counts it.
     """
-    place = table["place"].to_numpy()
-    docs = pa.ipc.open_stream(table["docs"].filter(pa.array(place < 0))[0].as_py()).read_next_batch()
+    texts, *shares = table.sort_by("share").to_pylist()
+    docs = pa.ipc.open_stream(texts["docs"]).read_next_batch()
     sizes = pc.list_value_length(docs["words"]).to_numpy().astype(np.int64)
     wanted, codes = docs["wanted"].to_numpy(zero_copy_only=False), docs["words"].flatten().to_numpy().astype(np.int64)
     pairs, at, before = bigrams(codes, sizes)
     owner, starts = np.repeat(np.arange(len(sizes)), sizes), before == 0
     own_word, own_pair = own_counts(owner, codes), own_counts(owner, at)
     own_before = np.where(starts, 1, np.concatenate([[0], own_word[:-1]])[: len(codes)])
+    order = np.argsort(gram_hashes(unpack_numbers(texts["grams"], texts["n"]), pairs))
     losses = []
     for name, inside in (("target", wanted), ("other", ~wanted)):
-        counts = np.zeros(len(place), np.int64)
-        counts[place] = table[name].to_numpy()  # place -1 is the last
-        left_out, total = inside[owner], counts[-2] - sizes * inside
+        counts = np.empty(len(order), np.int64)
+        counts[order] = np.concatenate([unpack_numbers(x[name], x["n"]) for x in shares])
+        left_out, total = inside[owner], counts[-1] - sizes * inside
         one = (1 - SHARE) * (counts[codes] - own_word * left_out) / np.maximum(total[owner], 1) + SHARE / VOCABULARY
-        pair = counts[len(place) - 2 - len(pairs) + at] - own_pair * left_out
+        pair = counts[len(order) - 1 - len(pairs) + at] - own_pair * left_out
         known = counts[before] - own_before * left_out
         losses.append(-np.log((1 - SHARE) * pair / np.maximum(known, 1) + SHARE * one))
     score = np.bincount(owner, losses[0] - losses[1], len(sizes)) / np.maximum(sizes, 1)
@@ -130,8 +167,9 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     ``target`` has the doc_id of documents like those wanted.  Its model counts
     all of them, the background model counts all other documents.  The counts
-    are a table that grows with the corpus: every slice of documents sends its
-    words and pairs there and gets back the counts of just these.  A document
+    are a table that grows with the corpus, dealt by hash to more groups the
+    larger the corpus is: every slice of documents sends its words and pairs
+    there and gets back the counts of just these.  A document
     is scored without its own counts.  Null and blank texts have no words and
     score 0.  With no target document, the target model knows no word.
     """
@@ -139,8 +177,6 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     # the target grows with the corpus, so it is never broadcast
     marked = docs.select("doc_id", whole_text().alias("text")).join(wanted.hint("merge"), F.col("doc_id") == F.col("_wanted"), "left")
     rows = marked.select(F.col("doc_id").cast("long"), F.col("_wanted").isNotNull().alias("wanted"), "text")
-    everywhere = Window.partitionBy("gram")
-    counts = rows.mapInArrow(count_slices, COUNTS_SCHEMA).select(
-        "slice", "place", F.sum("target").over(everywhere).alias("target"), F.sum("other").over(everywhere).alias("other"), "docs"
-    )
+    size = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+    counts = rows.mapInArrow(lambda b: count_slices(b, 1 + size // ADDED_BYTES), COUNTS_SCHEMA).groupBy("share").applyInArrow(add_up, COUNTS_SCHEMA)
     return counts.groupBy("slice").applyInArrow(score_slice, "doc_id long, n_tokens long, score double")
