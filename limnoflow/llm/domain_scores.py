@@ -25,7 +25,7 @@ COUNTED_BYTES = 16_000_000
 SHARE, VOCABULARY = 0.3, 1 << 20
 #: Text whose n-grams one group adds up.  The n-grams are dealt to as many groups as the corpus needs.
 ADDED_BYTES = 4_000_000
-COUNTS_SCHEMA = "slice long, share long, n int, grams binary, target binary, other binary, docs binary"
+COUNTS_SCHEMA = "slice long, share long, n int, grams binary, target binary, other binary, words binary, docs binary"
 
 
 def pack(docs: pa.RecordBatch) -> bytes:
@@ -51,6 +51,8 @@ def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     A word is a run of letters and digits in any case.  Every other character
     but white space, and every Chinese or Japanese one, is a word of its own.
+    Frequent words have the smaller numbers; words about as frequent are
+    ordered by hash, so that numbers and hashes pack well.
     """
     apart = pc.replace_substring_regex(pc.utf8_lower(texts), r"([^\pL\pM\pN\s]|[\p{Han}\p{Hiragana}\p{Katakana}])", r" \1 ")
     parts = pc.utf8_split_whitespace(apart)
@@ -59,7 +61,11 @@ def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(texts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
     coded = words.filter(pa.array(real)).dictionary_encode()
     hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    return hashes, coded.indices.to_numpy().astype(np.int64) + 1, np.bincount(owner[real], minlength=len(texts))
+    codes = coded.indices.to_numpy()
+    order = np.lexsort((hashes, -np.frexp(np.bincount(codes, minlength=len(hashes)))[1]))
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(1, len(order) + 1)
+    return hashes[order], number[codes], np.bincount(owner[real], minlength=len(texts))
 
 
 def bigrams(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,6 +83,16 @@ def gram_hashes(hashes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     return np.concatenate([named, both, np.array([2], np.uint64)])
 
 
+def side_counts(inside: np.ndarray, codes: np.ndarray, sizes: np.ndarray, pairs: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """Counts of a slice's n-grams, in the order of ``gram_hashes``, in the target's texts and in the others."""
+    side, sides = np.repeat(inside, sizes), []
+    for own, of_texts in ((side, inside), (~side, ~inside)):
+        n = np.bincount(codes[own], minlength=codes.max(initial=0) + 1)
+        n[0] = (of_texts & (sizes > 0)).sum()
+        sides.append(np.concatenate([n, np.bincount(at[own], minlength=len(pairs)), [own.sum()]]))
+    return sides
+
+
 def count_slices(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.RecordBatch]:
     """How often the target's texts and the others of each slice hold each word and pair, and one row with the texts' words.
 
@@ -90,31 +106,25 @@ def count_slices(batches: Iterator[pa.RecordBatch], shares: int) -> Iterator[pa.
             hashes, codes, sizes = word_codes(texts)
             wanted = batch.column(1).slice(first, len(texts))
             pairs, at, _ = bigrams(codes, sizes)
-            inside = wanted.to_numpy(zero_copy_only=False)
-            side, sides = np.repeat(inside, sizes), []
-            for own, of_texts in ((side, inside), (~side, ~inside)):
-                n = np.bincount(codes[own], minlength=len(hashes) + 1)
-                n[0] = (of_texts & (sizes > 0)).sum()
-                sides.append(np.concatenate([n, np.bincount(at[own], minlength=len(pairs)), [own.sum()]]))
-            words = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(codes, pa.int32()))
-            docs = pack(pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), wanted, words], ["doc_id", "wanted", "words"]))
+            sides = side_counts(wanted.to_numpy(zero_copy_only=False), codes, sizes, pairs, at)
+            docs = pack(pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), wanted, pa.array(sizes)], ["doc_id", "wanted", "size"]))
             grams = gram_hashes(hashes, pairs)
             order = np.argsort(grams)
             grams, (target, other) = grams[order], (n[order] for n in sides)
             dealt, starts = np.unique((grams >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32), return_index=True)
             # the row with the texts is a group of its own
-            rows = [(name, -1 - name, len(hashes), pack_numbers(hashes), None, None, docs)]
+            rows = [(name, -1 - name, len(hashes), pack_numbers(np.diff(hashes, prepend=np.uint64(0))), None, None, pack_numbers(codes), docs)]
             for share, a, b in zip(dealt.tolist(), starts, [*starts[1:], len(grams)], strict=True):
                 steps = np.diff(grams[a:b], prepend=np.uint64(0))
-                rows.append((name, share, b - a, pack_numbers(steps), pack_numbers(target[a:b]), pack_numbers(other[a:b]), None))
-            kinds = [pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * 4]
+                rows.append((name, share, b - a, pack_numbers(steps), pack_numbers(target[a:b]), pack_numbers(other[a:b]), None, None))
+            kinds = [pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * 5]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["slice", "share", "n", "grams", "target", "other", "docs"])
+            yield pa.RecordBatch.from_arrays(columns, ["slice", "share", "n", "grams", "target", "other", "words", "docs"])
             first, name = first + len(texts), name + 1
 
 
 def add_up(table: pa.Table) -> pa.Table:
-    """Replace the counts of each slice by those of the whole corpus, for one range of hashes."""
+    """Replace the counts of each slice by those of all other slices, for one range of hashes."""
     if table["docs"][0].is_valid:
         return table
     sizes = table["n"].to_numpy()
@@ -123,10 +133,11 @@ def add_up(table: pa.Table) -> pa.Table:
     ends, totals = np.cumsum(sizes)[:-1], {}
     for name in ("target", "other"):
         summed = np.zeros(at.max() + 1, np.uint64)
-        np.add.at(summed, at, np.concatenate(unpack(name)))
-        totals[name] = pa.array(map(pack_numbers, np.split(summed[at], ends)), pa.binary())
+        own = np.concatenate(unpack(name))
+        np.add.at(summed, at, own)
+        totals[name] = pa.array(map(pack_numbers, np.split(summed[at] - own, ends)), pa.binary())
     none = pa.nulls(len(table), pa.binary())
-    return pa.table({"slice": table["slice"], "share": table["share"], "n": table["n"], "grams": none, **totals, "docs": none})
+    return pa.table({"slice": table["slice"], "share": table["share"], "n": table["n"], "grams": none, **totals, "words": none, "docs": none})
 
 
 def own_counts(owner: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -136,23 +147,22 @@ def own_counts(owner: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 
 def score_slice(table: pa.Table) -> pa.Table:
-    """Scores of one slice's texts from the corpus-wide counts of its words and pairs.
+    """Scores of one slice's texts from its own and all other slices' counts of its words and pairs.
 
     A text is left out of the model that counts it.
     """
     texts, *shares = table.sort_by("share").to_pylist()
     docs = pa.ipc.open_stream(texts["docs"]).read_next_batch()
-    sizes = pc.list_value_length(docs["words"]).to_numpy().astype(np.int64)
-    wanted, codes = docs["wanted"].to_numpy(zero_copy_only=False), docs["words"].flatten().to_numpy().astype(np.int64)
+    sizes, wanted = docs["size"].to_numpy(), docs["wanted"].to_numpy(zero_copy_only=False)
+    codes = unpack_numbers(texts["words"], sizes.sum()).astype(np.int64)
     pairs, at, before = bigrams(codes, sizes)
     owner, starts = np.repeat(np.arange(len(sizes)), sizes), before == 0
     own_word, own_pair = own_counts(owner, codes), own_counts(owner, at)
     own_before = np.where(starts, 1, np.concatenate([[0], own_word[:-1]])[: len(codes)])
-    order = np.argsort(gram_hashes(unpack_numbers(texts["grams"], texts["n"]), pairs))
+    order = np.argsort(gram_hashes(np.cumsum(unpack_numbers(texts["grams"], texts["n"])), pairs))
     losses = []
-    for name, inside in (("target", wanted), ("other", ~wanted)):
-        counts = np.empty(len(order), np.int64)
-        counts[order] = np.concatenate([unpack_numbers(x[name], x["n"]) for x in shares])
+    for name, inside, counts in zip(("target", "other"), (wanted, ~wanted), side_counts(wanted, codes, sizes, pairs, at), strict=True):
+        counts[order] += np.concatenate([unpack_numbers(x[name], x["n"]) for x in shares]).astype(np.int64)
         left_out, total = inside[owner], counts[-1] - sizes * inside
         one = (1 - SHARE) * (counts[codes] - own_word * left_out) / np.maximum(total[owner], 1) + SHARE / VOCABULARY
         pair = counts[len(order) - 1 - len(pairs) + at] - own_pair * left_out
