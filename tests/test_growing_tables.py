@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
+from limnoflow.plans.forecast import missing_forecast_dates
 from limnoflow.plans.history import dense_daily_flow
 
 
@@ -32,3 +33,12 @@ def test_measured_days_are_found_without_broadcasting_the_calendar(spark):
     measured = dense_daily_flow(daily, structures).where("flow_cmd is not null")
     assert joins(measured) == {"SortMergeJoin"}
     assert [r.date for r in measured.collect()] == [dt.date(2024, 1, 2)]
+
+
+def test_uncovered_horizon_dates_are_found_without_broadcasting_the_series(spark):
+    runs = spark.createDataFrame([(dt.date(2024, 12, 20),), (dt.date(2023, 12, 20),)], "run_date date")
+    missing = missing_forecast_dates(interpolated(spark), runs)
+    assert joins(missing) == {"SortMergeJoin"}
+    early = [dt.date(2023, 12, 20) + dt.timedelta(k) for k in range(12)]
+    late = [dt.date(2025, 1, 1) + dt.timedelta(k) for k in range(4)]
+    assert sorted(r.date for r in missing.collect()) == early + late
