@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
-from limnoflow.plans.forecast import missing_forecast_dates
+from limnoflow.plans.forecast import extend_with_climatology, missing_forecast_dates
 from limnoflow.plans.history import dense_daily_flow
 
 
@@ -42,3 +42,12 @@ def test_uncovered_horizon_dates_are_found_without_broadcasting_the_series(spark
     early = [dt.date(2023, 12, 20) + dt.timedelta(k) for k in range(12)]
     late = [dt.date(2025, 1, 1) + dt.timedelta(k) for k in range(4)]
     assert sorted(r.date for r in missing.collect()) == early + late
+
+
+def test_series_are_extended_without_broadcasting_them(spark):
+    runs = spark.createDataFrame([(dt.date(2024, 12, 20),)], "run_date date")
+    extended = extend_with_climatology(interpolated(spark), runs)
+    assert joins(extended) == {"SortMergeJoin"}
+    rows = extended.orderBy("date").collect()
+    assert [r.source for r in rows] == ["observed"] * 12 + ["climatology"] * 4
+    assert {r.value for r in rows} == {2.0}
