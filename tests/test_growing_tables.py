@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
+from limnoflow.operators import readings as R
 from limnoflow.plans.forecast import extend_with_climatology, missing_forecast_dates
 from limnoflow.plans.history import dense_daily_flow
 
@@ -51,3 +52,16 @@ def test_series_are_extended_without_broadcasting_them(spark):
     rows = extended.orderBy("date").collect()
     assert [r.source for r in rows] == ["observed"] * 12 + ["climatology"] * 4
     assert {r.value for r in rows} == {2.0}
+
+
+def test_a_larger_extract_is_cleaned_by_more_tasks(spark, monkeypatch):
+    start = dt.datetime(2024, 1, 1)
+    rows = [("D", "G1", "FLOW", "cfs", start + dt.timedelta(k), 1.0, None, start + dt.timedelta(k)) for k in range(300)]
+    readings = spark.createDataFrame(rows, "dbkey string, site_code string, parameter_code string, unit_code string, "
+                                     "reading_time timestamp_ntz, value double, qualifier string, received_at timestamp_ntz")
+    catalog = spark.createDataFrame([("D", "G1")], "dbkey string, station string")
+    assert R.cleaning_tasks(readings) is None
+    monkeypatch.setattr(R, "READINGS_A_TASK", 1)
+    daily = R.station_daily_values(readings, catalog, ["FLOW"])
+    assert re.search(r"hashpartitioning\(dbkey#\d+, date#\d+, 300\)", plan(daily))
+    assert daily.count() == 300
