@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from limnoflow.operators import readings as R
+from limnoflow.operators.grid import first_side, nearest_cells
 from limnoflow.plans.forecast import extend_with_climatology, missing_forecast_dates
 from limnoflow.plans.history import dense_daily_flow
 
@@ -65,3 +66,18 @@ def test_a_larger_extract_is_cleaned_by_more_tasks(spark, monkeypatch):
     daily = R.station_daily_values(readings, catalog, ["FLOW"])
     assert re.search(r"hashpartitioning\(dbkey#\d+, date#\d+, 300\)", plan(daily))
     assert daily.count() == 300
+
+
+def test_cubes_follow_the_distance_of_the_cells(spark):
+    def cells(step):
+        return spark.createDataFrame([(1, 26 + step * i, -81 + step * j) for i in range(30) for j in range(30)],
+                                     "run int, lat double, lon double")
+
+    sides = (0.0005, 0.0015, 0.0045, 0.0135, 0.0405)
+    on_sphere = lambda df: df.select("run", *(f.alias(f"c{a}") for a, f in {
+        "x": F.cos(F.radians("lat")) * F.cos(F.radians("lon")), "y": F.cos(F.radians("lat")) * F.sin(F.radians("lon")),
+        "z": F.sin(F.radians("lat"))}.items()))
+    assert first_side(on_sphere(cells(0.02)), ["run"], sides) < first_side(on_sphere(cells(0.25)), ["run"], sides)
+    places = spark.createDataFrame([("p", 1, 26.109, -80.909)], "site string, run int, lat double, lon double")
+    found = nearest_cells(places, cells(0.02), ["site"], ["run"]).first()
+    assert (round(found.lat, 2), round(found.lon, 2)) == (26.1, -80.9)
