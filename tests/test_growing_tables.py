@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from limnoflow.operators import readings as R
 from limnoflow.operators.grid import first_side, nearest_cells
-from limnoflow.plans.forecast import extend_with_climatology, missing_forecast_dates
+from limnoflow.plans.forecast import extend_with_climatology, forecast_nitrate_loads, forecast_runoff, missing_forecast_dates
 from limnoflow.plans.history import dense_daily_flow
 
 
@@ -55,6 +55,23 @@ def test_series_are_extended_without_broadcasting_them(spark):
     assert {r.value for r in rows} == {2.0}
 
 
+def test_forecast_flows_are_matched_without_broadcasting_them(spark, tmp_path):
+    day = dt.date(2024, 12, 20)
+    spark.createDataFrame([(day, 1, 1, day, 2.0), (day, 2, 1, day, 3.0)], "run_date date, reach_id long, member int, date date, flow_cmd double") \
+        .write.parquet(f"{tmp_path}/members")
+    members = spark.read.parquet(f"{tmp_path}/members")
+    structures = spark.createDataFrame(
+        [("L", "G79-1", "G79-1", 1, "S"), ("L", "G77-1", "G77-1", 2, None)],
+        "lake string, station string, structure string, reach_id long, sampler string")
+    nitrate = spark.createDataFrame([("S", day, day, 0.5)], "station string, run_date date, date date, value double")
+    loads = forecast_nitrate_loads(members, structures, nitrate, members.select("run_date").distinct())
+    assert "BroadcastHashJoin" not in joins(loads)
+    assert [r.load_mg for r in loads.where("station = 'G79-1' and load_mg is not null").collect()] == [1000 * 2.0 * 0.5]
+    runoff = forecast_runoff(members, structures)
+    assert not re.search(r"BroadcastHashJoin \[reach_id#\d+L\], \[reach_id#\d+L\], Inner, BuildLeft", plan(runoff))
+    assert runoff.count() == 1
+
+
 def test_a_larger_extract_is_cleaned_by_more_tasks(spark, monkeypatch):
     start = dt.datetime(2024, 1, 1)
     rows = [("D", "G1", "FLOW", "cfs", start + dt.timedelta(k), 1.0, None, start + dt.timedelta(k)) for k in range(300)]
