@@ -82,6 +82,7 @@ def test_a_larger_extract_is_cleaned_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(R, "READINGS_A_TASK", 1)
     daily = R.station_daily_values(readings, catalog, ["FLOW"])
     assert re.search(r"hashpartitioning\(dbkey#\d+, date#\d+, 300\)", plan(daily))
+    assert re.search(r"hashpartitioning\(station#\d+, date#\d+, 300\)", plan(daily))
     assert daily.count() == 300
 
 
