@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from limnoflow.operators import readings as R
 from limnoflow.operators.grid import first_side, nearest_cells
 from limnoflow.plans.forecast import extend_with_climatology, forecast_nitrate_loads, forecast_runoff, missing_forecast_dates
-from limnoflow.plans.history import dense_daily_flow
+from limnoflow.plans.history import dense_daily_flow, structure_flow_panel
 
 
 def plan(df):
@@ -37,6 +37,19 @@ def test_measured_days_are_found_without_broadcasting_the_calendar(spark):
     assert [r.date for r in measured.collect()] == [dt.date(2024, 1, 2)]
 
 
+def test_gauges_are_matched_with_their_flows_by_month_and_not_by_day(spark):
+    structures = spark.createDataFrame([("G1", "L"), ("G2", "L")], "station string, lake string")
+    flows = [("G1", "FLOW", dt.date(2024, 1, 31), 1.0), ("G1", "FLOW", dt.date(2024, 2, 29), 2.0), ("G1", "FLOW", dt.date(2024, 3, 2), 3.0),
+             ("G1", "STG", dt.date(2024, 2, 1), 4.0), ("G3", "FLOW", dt.date(2024, 2, 1), 5.0)]
+    daily = spark.createDataFrame(flows, "station string, parameter string, date date, value double")
+    panel = structure_flow_panel(daily, structures, dt.date(2024, 1, 30), dt.date(2024, 3, 1))
+    assert not re.search(r"hashpartitioning\(station#\d+, date#\d+", plan(panel))
+    rows = panel.collect()
+    days = [dt.date(2024, 1, 30) + dt.timedelta(k) for k in range(32)]
+    assert sorted((r.station, r.date) for r in rows) == [(g, d) for g in ("G1", "G2") for d in days]
+    assert {(r.station, r.date): r.d for r in rows if r.d is not None} == {("G1", dt.date(2024, 1, 31)): 1.0, ("G1", dt.date(2024, 2, 29)): 2.0}
+
+
 def test_uncovered_horizon_dates_are_found_without_broadcasting_the_series(spark):
     runs = spark.createDataFrame([(dt.date(2024, 12, 20),), (dt.date(2023, 12, 20),)], "run_date date")
     missing = missing_forecast_dates(interpolated(spark), runs)
