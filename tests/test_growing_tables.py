@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from limnoflow.operators import readings as R
 from limnoflow.operators.grid import first_side, nearest_cells
+from limnoflow.plans import jobs
 from limnoflow.plans.forecast import extend_with_climatology, forecast_nitrate_loads, forecast_runoff, missing_forecast_dates
 from limnoflow.plans.history import dense_daily_flow, structure_flow_panel
 
@@ -50,6 +51,14 @@ def test_gauges_are_matched_with_their_flows_by_month_and_not_by_day(spark):
     assert {(r.station, r.date): r.d for r in rows if r.d is not None} == {("G1", dt.date(2024, 1, 31)): 1.0, ("G1", dt.date(2024, 2, 29)): 2.0}
 
 
+def test_more_gauges_are_spread_over_more_tasks(spark, monkeypatch):
+    structures = spark.createDataFrame([(f"G{k}",) for k in range(50)], "station string")
+    days = spark.createDataFrame([("G1", dt.date(2024, 1, 1))], "station string, date date")
+    assert jobs.by_gauge(days, structures) is days
+    monkeypatch.setattr(R, "READINGS_A_TASK", 6025)
+    assert jobs.by_gauge(days, structures).rdd.getNumPartitions() == 50
+
+
 def test_uncovered_horizon_dates_are_found_without_broadcasting_the_series(spark):
     runs = spark.createDataFrame([(dt.date(2024, 12, 20),), (dt.date(2023, 12, 20),)], "run_date date")
     missing = missing_forecast_dates(interpolated(spark), runs)
