@@ -1,5 +1,6 @@
 """The model CSV export: values survive the round trip and part files read in name order are date-ordered."""
 
+import datetime as dt
 import glob
 import os
 
@@ -49,3 +50,31 @@ def test_part_files_in_name_order_are_date_ordered(spark, tmp_path):
         frame = pd.concat([pd.read_csv(p, na_values=["NA"]) for p in parts if os.path.getsize(p) > 0])
         assert list(frame["date"]) == sorted(frame["date"])
         assert list(frame["row"]) == list(range(1, len(frame) + 1))
+
+
+def test_files_of_few_rows_are_written_by_many_tasks(spark, tmp_path):
+    days = F.to_date(F.lit("2024-01-01")).alias("date")
+    rows = spark.range(40).select(F.col("id").alias("member"), days, F.lit(1.0).alias("flow"))
+    export_model_csv(rows, str(tmp_path), partition_by=["member"], one_file=True)
+    files = glob.glob(f"{tmp_path}/member=*/part-*.csv")
+    assert len(files) == 40
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 4
+
+
+def test_a_product_is_made_once_for_all_columns_it_fills(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    rows = [("L", dt.date(2024, 1, 1), "west", 1.0), ("L", dt.date(2024, 1, 1), "east", 2.0), ("L", dt.date(2024, 1, 2), "east", 3.0),
+            ("L", dt.date(2024, 1, 3), "north", 4.0), ("L", dt.date(2024, 1, 4), None, 5.0)]
+    shape = "lake string, date date, canal string, flow double"
+    product = spark.createDataFrame(rows, shape).mapInPandas(count, shape)
+    columns = [{"header": h, "product": "runoff", "pick": f"canal={c}", "field": "flow"} for h, c in (("W", "west"), ("E", "east"))]
+    wide, keys = export.wide_file(columns, {"runoff": product})
+    assert keys == ["lake"]
+    assert sorted(map(tuple, wide.collect())) == [("L", dt.date(2024, 1, 1), 1.0, 2.0), ("L", dt.date(2024, 1, 2), None, 3.0)]
+    assert made.value == len(rows)
