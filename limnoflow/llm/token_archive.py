@@ -23,6 +23,8 @@ from limnoflow.llm.tokenizer_files import bare_word_encoder
 
 #: The first new symbol; ids are below it.
 FIRST = 1 << 20
+#: Text of a block; larger blocks share more words and rules but take more memory.
+BLOCK_BYTES = 8_000_000
 BLOCK_SCHEMA = (
     "part int, block int, doc_ids array<long>, n_tokens array<int>, total long, "
     "rounds array<int>, rules binary, lengths binary, symbols binary"
@@ -62,18 +64,24 @@ class Grammar:
 
 
 def compress(ids: np.ndarray, least: int = 8) -> Grammar:
-    """Replace pairs of symbols that occur ``least`` times or more, pass by pass, until there are none."""
+    """Replace pairs of symbols that occur ``least`` times or more, pass by pass, until there are none.
+
+    A pass leaves no frequent pair of older symbols, so the next one counts only pairs with a symbol that is new.
+    """
     symbols, rules, done = ids.astype(np.uint32), np.empty((0, 2), np.uint32), []
-    lengths = np.empty(0, np.uint32)
+    lengths, at = np.empty(0, np.uint32), np.arange(max(len(ids) - 1, 0))
     while True:
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+        # a pair is no more frequent than its hash, which is cheaper to count
+        slots = (symbols[at] * np.uint32(2654435761) + symbols[at + 1] * np.uint32(2246822519)) >> np.uint32(12)
+        at = at[(np.bincount(slots, minlength=1) >= least)[slots]]
+        pairs = (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
         coded = pa.array(pairs).dictionary_encode()
         which, found = coded.indices.to_numpy(), coded.dictionary.to_numpy()
         often = np.bincount(which, minlength=len(found)) >= least
         if not often.any():
             break
-        at = np.flatnonzero(often[which])
-        rule = (np.cumsum(often) - 1)[which[at]]
+        taken = often[which]
+        at, rule = at[taken], (np.cumsum(often) - 1)[which[taken]]
         # of pairs that overlap, take every other one from the left
         fresh = np.concatenate([[True], np.diff(at) > 1])
         run = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
@@ -87,6 +95,8 @@ def compress(ids: np.ndarray, least: int = 8) -> Grammar:
         size = np.ones(new.shape, np.uint32)
         size[new >= FIRST] = lengths[new[new >= FIRST] - FIRST]
         rules, lengths = np.concatenate([rules, new]), np.concatenate([lengths, size.sum(axis=1, dtype=np.uint32)])
+        recent = symbols >= FIRST + (done[-1] if done else 0)
+        at = np.flatnonzero(recent[:-1] | recent[1:])
         done.append(len(rules))
     return Grammar(rules, lengths, done, symbols)
 
@@ -103,7 +113,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer: bytes, end_id: int = 1)
         encoder, part, block = bare_word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             before = 0
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), BLOCK_BYTES):
                 ids, starts = encoder.texts(texts)
                 ids = np.insert(ids, starts[1:], end_id)
                 g = compress(ids)

@@ -5,14 +5,15 @@ from __future__ import annotations
 import base64
 import json
 import os
-import re
-import unicodedata
 from array import array
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from limnoflow.llm.texts import WordEncoder
+from limnoflow.llm.texts import WordEncoder, take_runs
 
 #: How byte-level vocabularies of this family cut a text into pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,41 +48,102 @@ def json_encoder(content: bytes) -> WordEncoder:
     return WordEncoder(encode)
 
 
-#: A word of letters or digits, and the comma or full stop after it.  The separators U+001C to U+001F have ids of their own.
-PLAIN_WORD = re.compile(r"[^\S\x1c-\x1f]*([^\W_]+)([.,]?)[^\S\x1c-\x1f]*")
+#: Lower-case letters that normalising leaves as they are.
+PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
+#: Punctuation without quotes, which start pieces such as 's, and without the characters of special tokens.
+MARKS = r'!"#$%&()*+,-./:;=?@[\]^_`{}~'
+#: Punctuation after a digit, or after a letter that stays one letter when it is normalised.
+CLOSED_WORD = r'[0-9A-Za-zÀ-ÖØ-öø-įı-ɏ][!-&(-;=?-`{}~]+$'
 
 
-@lru_cache(maxsize=2)
-def bare_word_encoder(content: bytes) -> WordEncoder:
-    """The ids of ``json_encoder`` for a vocabulary that drops white space and case.
+def strings(values: pa.Array) -> list[str]:
+    """The values as a list; much faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+class BareWordEncoder:
+    """The ids of ``json_encoder`` for a vocabulary that drops white space and case and marks the ends of words.
 
     Such a vocabulary ends a piece at white space, and between a letter or
-    digit and punctuation.  So a word is encoded once for all lines and
-    sentence ends it stands at.  Some letters become a letter and a mark when
-    they are normalised; such a mark joins the punctuation after it, so they
-    stay together.
+    digit and punctuation.  So a word is encoded once for all sentence starts
+    and ends it stands at.  Some letters become a letter and a mark when they
+    are normalised; such a mark joins the punctuation after it, so they stay
+    together.  Beyond ``limit`` words, only those that came up again are
+    remembered.
     """
-    words = WordEncoder(json_encoder(content).encode, limit=500_000)
 
-    def encode(units: list[str]) -> list[bytes]:
-        cut = []
-        for unit in units:
-            pieces = []
-            for part in unit.split("\n"):
-                found = PLAIN_WORD.fullmatch(part)
-                word, mark = found.groups() if found else ("", "")
-                if found and (not mark or word.isascii() or unicodedata.normalize("NFC", word).lower()[-1].isalnum()):
-                    pieces.append(word.lower() if word.isascii() else word)
-                    if mark:
-                        pieces.append(mark)
-                else:
-                    pieces.append(part)
-            cut.append(pieces)
-        distinct = list({p for pieces in cut for p in pieces})
-        ids = dict(zip(distinct, words.units(distinct), strict=True))
-        return [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
-
-    return WordEncoder(encode, limit=100_000)
+    def __init__(self, content: bytes, limit: int = 500_000):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.any_word, self.limit = json_encoder(content).encode, limit
+        model = Tokenizer.from_str(content.decode()).model
+        # plain words need no normalising, so many go through the model as one text
+        self.plain = Tokenizer(model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.plain.get_vocab()
+        self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_end[[i for token, i in vocabulary.items() if token.endswith(model.end_of_word_suffix)]] = True
+        self.known, self.ids, self.offsets, self.again = {}, np.empty(0, np.uint32), np.zeros(1, np.int64), np.empty(0, bool)
+
+    def forget(self) -> None:
+        """Drop the words that did not come up again."""
+        words, kept = list(self.known), np.flatnonzero(self.again)
+        self.known = {words[k]: n for n, k in enumerate(kept)}
+        self.ids, starts = take_runs(self.ids, self.offsets, kept)
+        self.offsets, self.again = starts.astype(np.int64), np.zeros(len(kept), bool)
+
+    def add(self, words: list[str]) -> None:
+        """Encode words that are not known yet."""
+        plain = pc.match_substring_regex(pa.array(words, pa.string()), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        some = [w for w, is_plain in zip(words, plain, strict=True) if is_plain]
+        rest = [w for w, is_plain in zip(words, plain, strict=True) if not is_plain]
+        runs = [np.array(self.plain.encode_batch_fast([" ".join(some[k : k + 1000])])[0].ids, np.uint32) for k in range(0, len(some), 1000)]
+        ids = np.concatenate([self.ids, *runs])
+        ends = len(self.ids) + np.flatnonzero(self.is_end[ids[len(self.ids) :]]) + 1
+        found = self.any_word(rest)
+        self.known.update(zip([*some, *rest], range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.offsets = np.concatenate([self.offsets, ends, len(ids) + np.cumsum([len(x) // 4 for x in found], dtype=np.int64)])
+        self.ids = np.concatenate([ids, np.frombuffer(b"".join(found), "<u4")])
+
+    def codes(self, words: list[str]) -> np.ndarray:
+        """Where the ids of each word lie; the words are distinct."""
+        if len(self.known) > self.limit or len(self.ids) > 8 * self.limit:
+            self.forget()
+        codes = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(codes < 0)
+        self.again[codes[codes >= 0]] = True
+        if len(new):
+            added = [words[k] for k in new]
+            self.add(added)
+            self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
+            codes[new] = np.fromiter(map(self.known.__getitem__, added), np.int64, len(new))
+        return codes
+
+    def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and where each text starts in it."""
+        parts = pc.ascii_split_whitespace(texts)
+        starts = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False))]).astype(np.int64)
+        places = parts.flatten().dictionary_encode()
+        units = places.dictionary
+        closed = pc.match_substring_regex(units, CLOSED_WORD)
+        whole = units.filter(closed)
+        bare = pc.ascii_rtrim(whole, characters=MARKS)
+        after = pa.array([u[len(w) :] for u, w in zip(strings(whole), strings(bare), strict=True)], pa.string())
+        words, marks = pc.replace_with_mask(units, closed, bare), pc.replace_with_mask(pa.repeat("", len(units)), closed, after)
+        words = pc.if_else(pc.match_substring_regex(words, "^[0-9A-Za-zÀ-ÖØ-öø-ÿ]+$"), pc.utf8_lower(words), words)
+        # each unit is a word and the marks after it, which may be empty
+        both = pa.concat_arrays([words, marks]).dictionary_encode()
+        codes = self.codes(strings(both.dictionary))[both.indices.to_numpy()].reshape(2, -1)
+        ids, at = take_runs(self.ids, self.offsets, codes.T.ravel())
+        ids, at = take_runs(ids, at[::2], places.indices.to_numpy())
+        return ids, at[starts]
+
+
+@lru_cache(maxsize=2)
+def bare_word_encoder(content: bytes) -> BareWordEncoder:
+    return BareWordEncoder(content)
 
 
 def byte_letters() -> dict[str, int]:

@@ -1,9 +1,12 @@
 import hashlib
 import os
 import random
+from collections import Counter
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -13,7 +16,7 @@ from limnoflow.llm.byte_bpe import LONG_PIECE, ByteBpe, digest_round_trip, encod
 from limnoflow.llm.sequence_packing import pack_documents, pack_lengths
 from limnoflow.llm.token_archive import archive_report, compress
 from limnoflow.llm.token_counts import count_tokens
-from limnoflow.llm.tokenizer_files import SPLIT_PATTERN, read_ranks, tokenizer_file
+from limnoflow.llm.tokenizer_files import SPLIT_PATTERN, BareWordEncoder, read_ranks, tokenizer_file
 from tests.conftest import data_dir
 from tests.llm.rows import no_documents, odd_documents, words
 
@@ -108,6 +111,37 @@ def test_archive_reads_back_every_document(docs, tmp_path):
     assert order == sorted(order)
 
 
+def test_plain_words_are_encoded_together_and_once():
+    encoder, slow = BareWordEncoder(tokenizer_file("word_bpe_49k.json")), []
+    any_word = encoder.any_word
+    encoder.any_word = lambda words: slow.extend(words) or any_word(words)
+    texts = ["The café, the\tCAFE. Straße straße", "", "the end.\n\nThe End, 42 x2. É! İ. J̌. 'tis it's, <|endoftext|>."]
+    ids, starts = encoder.texts(pa.array(texts))
+    want = [library("word_bpe_49k.json").encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids[a:b].tolist() for a, b in pairwise(starts)] == want
+    assert not {"the", "café", "cafe", "straße", "end"} & set(slow)
+    known = len(encoder.known)
+    assert encoder.texts(pa.array(["THE end, the. cafe."]))[0].tolist() == library("word_bpe_49k.json").encode("THE end, the. cafe.").ids
+    assert len(encoder.known) == known
+
+
+def test_words_encode_alike_after_forgetting():
+    content, draw = tokenizer_file("word_bpe_49k.json"), random.Random(8)
+    small, one = BareWordEncoder(content, limit=50), library("word_bpe_49k.json")
+    letters = "abzABZ019.,'!$|<>_-éÉßŉİıǰǅ×÷়̌́ড漢אּΣς \t\n\v\f\r\x1c\x1f\x85\xa0 　​"
+    for _ in range(40):
+        texts = ["".join(draw.choices(letters, k=draw.randint(0, 40))) for _ in range(50)]
+        ids, starts = small.texts(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in pairwise(starts)] == [one.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_no_frequent_pair_is_left():
+    draw = np.random.default_rng(3)
+    for letters, least in ((2, 3), (5, 4), (60, 8)):
+        symbols = compress(draw.integers(0, letters, 20_000), least).symbols.tolist()
+        assert max(Counter(pairwise(symbols)).values(), default=0) < least
+
+
 def test_grammar_round_trip_and_random_access():
     draw = np.random.default_rng(1)
     for ids in (np.zeros(0, int), np.array([5]), np.full(1001, 7), np.tile(draw.integers(0, 40, 60), 50), draw.integers(0, 9, 5000)):
